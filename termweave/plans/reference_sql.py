@@ -190,3 +190,172 @@ hits AS (SELECT m.item_id, w.doc_id, sum(w.tfidf * m.times) AS score
 SELECT item_id, doc_id, score,
        row_number() OVER (PARTITION BY item_id ORDER BY round(score, 6) DESC, doc_id ASC) AS rank
 FROM hits"""
+
+# Stored postings lines: TERM#####DOC<TAB>VALUE split at the last tab and the last ##### before it.
+_POSTING = "^(.*)#####([^\\t]*)\\t([^\\t]*)$"
+_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = "^[+-]?[0-9]+$"
+
+LEGACY_POSTINGS = f"""
+SELECT dataset, part_file, line_no, regexp_extract(line, '{_POSTING}', 1) AS term,
+       regexp_extract(line, '{_POSTING}', 2) AS doc_id,
+       CAST(regexp_extract(line, '{_POSTING}', 3) AS DOUBLE) AS value
+FROM (SELECT DISTINCT ON (dataset, part_file, line_no) * FROM legacy_postings)
+WHERE regexp_matches(line, '{_POSTING}', 's') AND regexp_extract(line, '{_POSTING}', 2) <> ''
+  AND CASE WHEN dataset = 'wordcount' THEN regexp_matches(regexp_extract(line, '{_POSTING}', 3), '{_INTEGER}')
+           ELSE regexp_matches(regexp_extract(line, '{_POSTING}', 3), '{_DECIMAL}') END"""
+
+_HIT = "^(.*)\\t([^\\t]*)$"
+
+LEGACY_HITS = f"""
+SELECT run, line_no, regexp_extract(line, '{_HIT}', 1) AS doc_id,
+       CAST(regexp_extract(line, '{_HIT}', 2) AS DOUBLE) AS score
+FROM (SELECT DISTINCT ON (run, line_no) * FROM legacy_hits)
+WHERE regexp_matches(line, '{_HIT}', 's') AND regexp_extract(line, '{_HIT}', 1) <> ''
+  AND regexp_matches(regexp_extract(line, '{_HIT}', 2), '{_DECIMAL}')"""
+
+HITS_MAX_PER_DOC = f"""
+SELECT run, doc_id, max(score) AS score, count(*) AS n_lines FROM ({LEGACY_HITS}) GROUP BY run, doc_id"""
+
+RANKED_STORED_HITS = f"""
+WITH valid AS ({LEGACY_HITS}),
+all_lines AS (SELECT DISTINCT run, line_no FROM legacy_hits),
+bad_runs AS (SELECT DISTINCT a.run FROM all_lines a ANTI JOIN valid v USING (run, line_no)),
+best AS (SELECT run, doc_id, max(score) AS score FROM valid ANTI JOIN bad_runs USING (run) GROUP BY run, doc_id)
+SELECT run, doc_id, score, row_number() OVER (PARTITION BY run ORDER BY score DESC, doc_id ASC) AS rank
+FROM best"""
+
+STORED_TF_INDEX = f"""
+WITH p AS ({LEGACY_POSTINGS}),
+tf AS (SELECT term, doc_id, max(value) AS tf FROM p WHERE dataset = 'tf' GROUP BY term, doc_id),
+n AS (SELECT count(DISTINCT doc_id) AS n_docs FROM p WHERE dataset = 'tf'),
+df AS (SELECT term, count(*) AS doc_freq FROM tf GROUP BY term)
+SELECT tf.term, tf.doc_id, tf.tf * log10(1 + n.n_docs // df.doc_freq) AS tfidf
+FROM tf JOIN df USING (term) CROSS JOIN n"""
+
+
+def legacy_index_search_sql(query: str) -> str:
+    """Hits of one query straight from the stored TF-IDF export."""
+    literal = query.replace("'", "''")
+    return f"""
+WITH p AS ({LEGACY_POSTINGS}),
+pieces AS (SELECT unnest({_pieces(f"'{literal}'")}) AS term),
+matched AS (SELECT term, count(*) AS times FROM pieces WHERE term <> '' GROUP BY term)
+SELECT p.doc_id, sum(p.value * m.times) AS score
+FROM p JOIN matched m USING (term) WHERE p.dataset = 'tfidf' GROUP BY p.doc_id"""
+
+
+_LOG_KEYS = f"""
+log AS (SELECT DISTINCT ON (query_id) * FROM query_log),
+keyed AS (SELECT query_id, session_id, submitted_at,
+                 coalesce(array_to_string(list_filter({_pieces('query')}, lambda t: t <> ''), ' '), '') AS key
+          FROM log)"""
+
+
+def _log_hits(weights_cte: str) -> str:
+    return f"""{weights_cte}, {_LOG_KEYS},
+keys AS (SELECT DISTINCT key FROM keyed WHERE key <> ''),
+kp AS (SELECT key, term, count(*) AS times FROM (SELECT key, unnest(string_split(key, ' ')) AS term FROM keys)
+       GROUP BY key, term),
+key_hits AS (SELECT kp.key, w.doc_id, sum(w.tfidf * kp.times) AS score
+             FROM weights w JOIN kp USING (term) GROUP BY kp.key, w.doc_id)"""
+
+
+LOG_HITS = f"""WITH {_log_hits(_snapshot())}
+SELECT k.query_id, h.doc_id, h.score FROM keyed k JOIN key_hits h USING (key)"""
+
+LOG_TOP_HITS = f"""WITH {_log_hits(_snapshot())},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY round(score, 6) DESC, doc_id) AS rank
+           FROM key_hits)
+SELECT k.query_id, r.doc_id, r.score, r.rank FROM keyed k JOIN ranked r USING (key) WHERE r.rank <= 10"""
+
+QUERY_RESULT_SUMMARY = f"""WITH {_log_hits(_snapshot())},
+per_key AS (SELECT key, count(*) AS n_hits, max(score) AS top_score FROM key_hits GROUP BY key)
+SELECT k.query_id,
+       CAST(CASE WHEN k.key = '' THEN 0 ELSE len(string_split(k.key, ' ')) END AS INTEGER) AS n_terms,
+       coalesce(p.n_hits, 0) AS n_hits, p.top_score, coalesce(p.n_hits, 0) = 0 AS zero_result
+FROM keyed k LEFT JOIN per_key p USING (key)"""
+
+ZERO_RESULT_QUERIES = f"""WITH {_log_hits(_snapshot())}
+SELECT key AS query_text, count(*) AS n_queries, count(DISTINCT session_id) AS n_sessions,
+       min(submitted_at) AS first_seen
+FROM keyed WHERE key <> '' AND key NOT IN (SELECT key FROM key_hits) GROUP BY key"""
+
+POPULAR_QUERIES = f"""WITH {_LOG_KEYS}
+SELECT * FROM (
+  SELECT query_text, n_queries, n_sessions,
+         CAST(row_number() OVER (ORDER BY n_queries DESC, query_text) AS INTEGER) AS rank
+  FROM (SELECT key AS query_text, count(*) AS n_queries, count(DISTINCT session_id) AS n_sessions
+        FROM keyed WHERE key <> '' GROUP BY key))
+WHERE rank <= 50"""
+
+JUDGMENT_CONSENSUS = f"""
+WITH j AS (
+  SELECT trim(regexp_replace({LOWER.format(x='query')}, '[ \\t\\n\\r\\x0B\\f]+', ' ', 'g')) AS qk, * FROM judgments
+  WHERE grade IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qk, file_id, assessor_id
+                                              ORDER BY judged_at DESC, judgment_id DESC) AS rn FROM j)
+  WHERE rn = 1)
+SELECT qk AS query, file_id, CAST(ceil(quantile_cont(grade, 0.5)) AS INTEGER) AS grade,
+       count(*) AS n_assessors, min(grade) <> max(grade) AS disagree
+FROM latest GROUP BY qk, file_id"""
+
+DOC_KEYWORDS = f"""WITH {_snapshot()}
+SELECT doc_id, term, tfidf, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(tfidf, 6) DESC, term) AS rank FROM weights)
+WHERE rank <= 10"""
+
+TERM_TOP_DOCUMENTS = f"""WITH {_snapshot()}
+SELECT term, doc_id, tfidf, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY term ORDER BY round(tfidf, 6) DESC, doc_id) AS rank FROM weights)
+WHERE rank <= 10"""
+
+INGEST_FAULTS = """
+WITH ev AS (SELECT file_id, count(*) AS rows, max(op) AS op, max(size_bytes) AS size_bytes,
+                   sum(CASE WHEN arrived_at > modified_at + INTERVAL 1 HOUR THEN 1 ELSE 0 END) AS late_rows
+            FROM corpus_files GROUP BY file_id),
+lr AS (SELECT file_id, line_no, count(*) AS copies, count(*) FILTER (WHERE line IS NULL) AS nulls
+       FROM corpus_lines GROUP BY file_id, line_no),
+pf AS (SELECT file_id, sum(copies) AS lines, sum(CASE WHEN copies > 1 THEN copies ELSE 0 END) AS repeated,
+              sum(nulls) AS nulls FROM lr GROUP BY file_id),
+b AS (SELECT coalesce(ev.file_id, pf.file_id) AS file_id, * EXCLUDE (file_id) FROM ev FULL JOIN pf USING (file_id))
+SELECT 'repeated_event' AS "check", file_id, rows::BIGINT AS n FROM b WHERE rows > 1
+UNION ALL SELECT 'orphan_lines', file_id, lines::BIGINT FROM b WHERE rows IS NULL
+UNION ALL SELECT 'missing_lines', file_id, rows::BIGINT FROM b WHERE op = 'put' AND size_bytes > 0 AND lines IS NULL
+UNION ALL SELECT 'lines_on_delete', file_id, lines::BIGINT FROM b WHERE op = 'delete' AND lines IS NOT NULL
+UNION ALL SELECT 'repeated_line', file_id, repeated::BIGINT FROM b WHERE repeated > 0
+UNION ALL SELECT 'null_line', file_id, nulls::BIGINT FROM b WHERE nulls > 0
+UNION ALL SELECT 'late_arrival', file_id, late_rows::BIGINT FROM b WHERE late_rows > 0"""
+
+DOC_ID_COLLISIONS = f"""WITH {_snapshot()}
+SELECT lower(doc_id) AS folded_name, count(*) AS n_paths, count(DISTINCT doc_id) AS n_names,
+       list_sort(list(path)) AS paths
+FROM held GROUP BY lower(doc_id) HAVING count(*) >= 2"""
+
+FILE_VERSION_HISTORY = """
+WITH events AS (SELECT DISTINCT ON (file_id) * FROM corpus_files),
+iv AS (SELECT path, file_id, op, modified_at AS valid_from,
+              lead(modified_at) OVER (PARTITION BY path ORDER BY modified_at, file_id) AS valid_to FROM events)
+SELECT path, file_id, valid_from, valid_to, valid_to IS NULL AS is_current FROM iv WHERE op = 'put'"""
+
+INDEX_AS_OF = (
+    f"WITH {_snapshot(extra_filter='TRUE')} SELECT term, doc_id, tfidf FROM weights"
+).replace("FROM corpus_files) WHERE copy_no = 1)", "FROM corpus_files) WHERE copy_no = 1\n    AND modified_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00')")
+
+
+def _index_at(moment: str) -> str:
+    return _snapshot().replace(
+        "FROM corpus_files) WHERE copy_no = 1)",
+        f"FROM corpus_files) WHERE copy_no = 1\n    AND modified_at <= TIMESTAMPTZ '{moment}+00')",
+    )
+
+
+INDEX_DIFF = f"""
+WITH old AS (WITH {_index_at('2026-03-01 00:00:00')} SELECT term, doc_id, tfidf FROM weights),
+new AS (WITH {_index_at('2026-06-01 00:00:00')} SELECT term, doc_id, tfidf FROM weights)
+SELECT coalesce(o.term, n.term) AS term, coalesce(o.doc_id, n.doc_id) AS doc_id,
+       o.tfidf AS old_tfidf, n.tfidf AS new_tfidf,
+       CASE WHEN o.tfidf IS NULL THEN 'added' WHEN n.tfidf IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM old o FULL JOIN new n ON o.term = n.term AND o.doc_id = n.doc_id
+WHERE o.tfidf IS NULL OR n.tfidf IS NULL OR abs(o.tfidf - n.tfidf) > 1e-12"""
