@@ -166,3 +166,24 @@ def per_collection_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_new(collection_indexes(spark, tables_dir), fresh_path(spark, "collection-index"), partition_by=["collection"])
     stored = spark.read.schema("term string, doc_id string, tfidf double, collection string").parquet(path)
     return stored.select("collection", "term", "doc_id", "tfidf")
+
+
+def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``term, approx_doc_freq`` estimated by HLL sketches of document ids."""
+    from termweave.operators.approximate import approx_document_frequency as estimate
+
+    return estimate(snapshot_index(snapshot(spark, tables_dir)).terms)
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``approx_terms``: estimated number of distinct terms of the snapshot."""
+    from termweave.operators.approximate import approx_vocabulary_size as estimate
+
+    return estimate(snapshot_index(snapshot(spark, tables_dir)).terms)
+
+
+def approx_frequent_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``term, est_count`` of the terms holding at least 1/k of all occurrences."""
+    from termweave.operators.approximate import frequent_terms
+
+    return frequent_terms(snapshot_index(snapshot(spark, tables_dir)).terms, k)

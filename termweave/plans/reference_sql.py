@@ -359,3 +359,19 @@ SELECT coalesce(o.term, n.term) AS term, coalesce(o.doc_id, n.doc_id) AS doc_id,
        CASE WHEN o.tfidf IS NULL THEN 'added' WHEN n.tfidf IS NULL THEN 'removed' ELSE 'changed' END AS change
 FROM old o FULL JOIN new n ON o.term = n.term AND o.doc_id = n.doc_id
 WHERE o.tfidf IS NULL OR n.tfidf IS NULL OR abs(o.tfidf - n.tfidf) > 1e-12"""
+
+STREAM_WORD_COUNTS = f"""
+SELECT file_id, term, count(*) AS term_count FROM (
+  SELECT file_id, unnest({_terms('line')}) AS term FROM (SELECT DISTINCT file_id, line_no, line FROM corpus_lines))
+WHERE term <> '' GROUP BY file_id, term"""
+
+QUERY_VOLUME = """
+WITH q AS (SELECT DISTINCT ON (query_id) * FROM query_log ORDER BY query_id, received_at),
+o AS (SELECT *, max(submitted_at) OVER (ORDER BY received_at, query_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM q),
+w AS (SELECT *, to_timestamp(floor(epoch(submitted_at) / 300) * 300) AS ws FROM o)
+SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, count(DISTINCT query_id) AS n_queries,
+       count(DISTINCT session_id) AS n_sessions
+FROM w WHERE NOT coalesce(ws + INTERVAL 5 MINUTE <= seen - INTERVAL 10 MINUTE, false) GROUP BY ws"""
+
+INCREMENTAL_INDEX = f"WITH {_snapshot()} SELECT term, doc_id, term_count, tfidf FROM weights"
