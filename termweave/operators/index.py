@@ -57,13 +57,15 @@ def term_frequencies(counts: DataFrame) -> DataFrame:
 
 
 def document_frequencies(counts: DataFrame) -> DataFrame:
-    """``term, doc_freq``: number of documents containing each term.
+    """``term, doc_freq``: number of documents containing each term (one posting each).
 
-    Counting postings that have a positive count (all of them) keeps
+    On word counts, counting postings that have a positive count (all of them) keeps
     ``term_count`` referenced, so this branch shares the ``(term, doc_id)``
     shuffle of the counts instead of tokenizing the text a second time.
     """
-    return counts.groupBy("term").agg(F.count_if(F.col("term_count") > 0).alias("doc_freq"))
+    if "term_count" in counts.columns:
+        return counts.groupBy("term").agg(F.count_if(F.col("term_count") > 0).alias("doc_freq"))
+    return counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 
 def inverse_document_frequencies(doc_freq: DataFrame, n_docs: Column, mode: str = "floor") -> DataFrame:
