@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import query_key, query_pieces
 
+# Most distinct (query text, term) pieces broadcast to every task in batch search.
+BROADCAST_PIECE_ROWS = 1_000_000
+
 
 def pieces_table(spark: SparkSession, query: str) -> DataFrame:
     """``pos, term``: the pieces of one query with their 1-based positions."""
@@ -77,10 +80,23 @@ def key_pieces(keys: DataFrame) -> DataFrame:
     return pieces.groupBy("key", "term").agg(F.count("*").alias("times"))
 
 
-def search_keys(index: DataFrame, keys: DataFrame, weight_col: str = "tfidf") -> DataFrame:
-    """``key, doc_id, score`` for every distinct non-empty key text of ``keys``."""
+def search_keys(
+    index: DataFrame, keys: DataFrame, weight_col: str = "tfidf", broadcast_rows: int = BROADCAST_PIECE_ROWS
+) -> DataFrame:
+    """``key, doc_id, score`` for every distinct non-empty key text of ``keys``.
+
+    When the distinct ``(key, term)`` pieces number at most ``broadcast_rows``
+    they are broadcast and the index is partitioned by document: every
+    contribution to a ``(key, doc_id)`` score is then summed inside one task
+    and the sum needs no further shuffle. Beyond that size the pieces are
+    joined to the index by a shuffle on ``term``.
+    """
     pieces = key_pieces(keys)
-    joined = index.select("term", "doc_id", weight_col).join(pieces, "term", "inner")
+    postings = index.select("term", "doc_id", weight_col)
+    if pieces.count() <= broadcast_rows:
+        joined = postings.repartition("doc_id").join(F.broadcast(pieces), "term", "inner")
+    else:
+        joined = postings.join(pieces, "term", "inner")
     return joined.groupBy("key", "doc_id").agg(F.sum(F.col(weight_col) * F.col("times")).alias("score"))
 
 
