@@ -111,11 +111,21 @@ class Index:
 
     @classmethod
     def of_documents(
-        cls, docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text", idf_mode: str = "floor"
+        cls,
+        docs: DataFrame,
+        doc_col: str = "doc_id",
+        text_col: str = "text",
+        idf_mode: str = "floor",
+        tokenize_from: DataFrame | None = None,
     ) -> "Index":
-        """Index a table with one row per document; every row counts in ``n_docs``."""
+        """Index a table with one row per document; every row counts in ``n_docs``.
+
+        ``tokenize_from`` may give the same rows redistributed for tokenizing,
+        so that counting the documents reads the table directly.
+        """
         n_docs = docs.select(F.count("*")).scalar()
-        return cls(doc_terms(docs, doc_col, text_col), n_docs, idf_mode)
+        source = docs if tokenize_from is None else tokenize_from
+        return cls(doc_terms(source, doc_col, text_col), n_docs, idf_mode)
 
 
 def postings_lists(tf: DataFrame) -> DataFrame:

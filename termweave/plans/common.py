@@ -38,8 +38,8 @@ def snapshot_index(snap: Snapshot, idf_mode: str = "floor") -> Index:
 
 def documents_index(spark: SparkSession, tables_dir: str, idf_mode: str = "floor") -> Index:
     """Index of the shared ``documents`` table: one row is one document."""
-    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return Index.of_documents(docs, "doc_id", "text", idf_mode)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return Index.of_documents(docs, "doc_id", "text", idf_mode, tokenize_from=spread(docs))
 
 
 def score_order(score_col: str = "score", key_col: str = "doc_id") -> list:

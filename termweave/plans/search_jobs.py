@@ -113,8 +113,8 @@ def ranked_search_documents(spark: SparkSession, tables_dir: str, query: str = D
 
 def pages_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, page_id, tfidf``: raw web pages indexed as plain text, markup included."""
-    pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "html"))
-    index = Index.of_documents(pages, "page_id", "html")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "html")
+    index = Index.of_documents(pages, "page_id", "html", tokenize_from=spread(pages))
     return index.tfidf.withColumnRenamed("doc_id", "page_id")
 
 
