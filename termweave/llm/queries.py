@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import byte_bpe, decontaminate, language, shards, simhash, toxicity
+from termweave.llm import byte_bpe, decontaminate, language, quality, shards, simhash, toxicity, warc
 from termweave.llm.sampling import fold
+from termweave.sources.storage import fresh_path
 from termweave.sources.tables import read_table
 
 SHARDS = 40
@@ -64,3 +65,28 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs.filter(seen), read_table(spark, tables_dir, "labels").filter(seen))
     scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to train on.
+
+    Texts under 50 words, or with over half their words in repeated windows, fail outright.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality.train(docs, read_table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality.statistics(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality.verdict(rules)).alias("kept"),
+    )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    path = warc.write_archives(read_table(spark, tables_dir, "pages"), fresh_path(spark, "archives"))
+    page = F.regexp_extract("record_id", "urn:page:(-?[0-9]+)", 1).cast("bigint")
+    first = F.regexp_extract("refers_to", "urn:page:(-?[0-9]+)", 1).cast("bigint")
+    return warc.read_archives(spark, path).select(
+        page.alias("page_id"), F.col("payload_bytes").cast("bigint").alias("payload_bytes"), "payload_digest", "record_type",
+        first.alias("refers_to"),
+    )
