@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import byte_bpe, decontaminate, language, quality, shards, simhash, toxicity, warc
+from termweave.llm import (
+    attention_lm,
+    byte_bpe,
+    decontaminate,
+    html_text,
+    language,
+    quality,
+    scoring,
+    shards,
+    simhash,
+    toxicity,
+    warc,
+)
 from termweave.llm.sampling import fold
 from termweave.sources.storage import fresh_path
 from termweave.sources.tables import read_table
@@ -90,3 +102,16 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         page.alias("page_id"), F.col("payload_bytes").cast("bigint").alias("payload_bytes"), "payload_digest", "record_type",
         first.alias("refers_to"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is; a tenth of the documents is held out from training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
+    training = docs.filter("not held_out")
+    return scoring.score_texts(docs, training, attention_lm.train(training))
