@@ -74,10 +74,12 @@ class AttentionModel:
         weights /= weights.sum(axis=-1, keepdims=True)
         return x, q, k, v, weights, weights @ v
 
-    def log_probabilities(self, both: np.ndarray) -> np.ndarray:
-        logits = both @ self.params["out"] + self.params["bias"]
-        logits -= logits.max(axis=-1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+    def logits(self, both: np.ndarray) -> np.ndarray:
+        """Scores of the outputs, the greatest of them zero."""
+        scores = both @ self.params["out"]
+        scores += self.params["bias"]
+        scores -= scores.max(axis=-1, keepdims=True)
+        return scores
 
     def score(self, texts: list[list[int]]) -> np.ndarray:
         """Log10 probability of each text and its end; ``texts`` hold ids without the end."""
@@ -91,9 +93,9 @@ class AttentionModel:
             here, use = at[i : i + WINDOWS_AT_ONCE], scored[i : i + WINDOWS_AT_ONCE]
             x, *_, seen = self.hidden(ids[here])
             target = ids[here[use] + 1]
-            logs = self.log_probabilities(np.concatenate([x[use], seen[use]], axis=-1))
-            output = np.minimum(self.place[target], OUTPUTS - 1)
-            values = logs[np.arange(len(target)), output] + self.within[target]
+            scores = self.logits(np.concatenate([x[use], seen[use]], axis=-1))
+            values = scores[np.arange(len(target)), np.minimum(self.place[target], OUTPUTS - 1)] + self.within[target]
+            values -= np.log(np.exp(scores, out=scores).sum(axis=-1))
             total += np.bincount(np.repeat(owner[i : i + WINDOWS_AT_ONCE], use.sum(axis=1)), values, len(texts))
         return total / np.log(10)
 
@@ -131,7 +133,8 @@ def _slopes(model: AttentionModel, ids: np.ndarray, targets: np.ndarray, use: np
     p = model.params
     x, q, k, v, weights, seen = model.hidden(ids)
     both = np.concatenate([x, seen], axis=-1)
-    slope = np.exp(model.log_probabilities(both))
+    slope = np.exp(model.logits(both))
+    slope /= slope.sum(axis=-1, keepdims=True)
     output = np.minimum(model.place[targets], OUTPUTS - 1)
     slope[np.arange(len(ids))[:, None], np.arange(WINDOW), output] -= 1
     slope *= use[..., None] / np.float32(max(use.sum(), 1))
