@@ -112,7 +112,7 @@ def fit(texts: list[np.ndarray], vocabulary: int, steps: int = 500, rate: float
     within[output < OUTPUTS - 1] = 0
     shapes = {"embed": (INPUTS, WIDTH), "position": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH), "out": (2 * WIDTH, OUTPUTS)}
     params = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
-    params["bias"] = np.log(np.bincount(output, smooth) / smooth.sum()).astype(np.float32)
+    params["bias"] = np.log((np.bincount(output, smooth, OUTPUTS) + 1e-9) / smooth.sum()).astype(np.float32)
     model = AttentionModel(params, place, within)
     owner, at, scored = windows_of(np.fromiter((len(t) + 2 for t in texts), np.int64, len(texts)))
     state = {name: (np.zeros_like(p), np.zeros_like(p)) for name, p in params.items()}
