@@ -21,7 +21,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word surrounded by the blanks it absorbs: space, tab, vertical tab, form feed.
-WORD_WITH_BLANKS = r"[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*"
+# A match starts only where a run of blanks starts, and gives nothing back, so long runs cost linear time.
+WORD_WITH_BLANKS = (
+    r"(?:\G|(?<![ \t\x0B\f]))[ \t\x0B\f]*+([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*+)[ \t\x0B\f]*+"
+)
 # Line breaks separate terms and are never part of one.
 LINE_BREAKS = r"[\r\n]+"
 # White space at which queries are split: space, tab, LF, CR, vertical tab, form feed.

@@ -7,24 +7,15 @@
   while the sketch is still a list of distinct hashes.
 * ``approx_vocabulary_size``: one HLL sketch over all terms.
 * ``frequent_terms``: every term holding at least ``1/k`` of all
-  occurrences, with its count. Each partition proposes the terms that hold
-  at least ``1/k`` of *its* occurrences (a term frequent overall must be
-  frequent in some partition), so at most ``k`` candidates per partition
-  exist; those are broadcast (a proven size bound) and counted exactly.
-  Nothing proportional to the vocabulary is shuffled.
+  occurrences, with its count. Tasks count their terms before anything is
+  shuffled, so the text is tokenized once and a frequent term costs one row
+  per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-_CANDIDATE = StructType([StructField("term", StringType())])
 
 
 def approx_document_frequency(terms: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -39,21 +30,6 @@ def approx_vocabulary_size(terms: DataFrame, lg_k: int = 16) -> DataFrame:
     return sketch.select(F.hll_sketch_estimate("s").cast("bigint").alias("approx_terms"))
 
 
-def _local_candidates(k: int):
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [b.column(0) for b in batches if b.num_rows]
-        if not chunks:
-            return
-        column = pa.chunked_array(chunks, type=pa.string())
-        total = len(column) - column.null_count
-        counts = pc.value_counts(column.drop_null())
-        values, freq = counts.field("values"), counts.field("counts")
-        keep = pc.greater_equal(pc.multiply(freq, k), total)
-        yield pa.RecordBatch.from_arrays([pc.filter(values, keep)], schema=pa.schema([("term", pa.string())]))
-
-    return propose
-
-
 def frequent_terms(terms: DataFrame, k: int = 100) -> DataFrame:
     """``term, est_count`` for every term with at least ``N/k`` of the ``N`` occurrences.
 
@@ -62,12 +38,6 @@ def frequent_terms(terms: DataFrame, k: int = 100) -> DataFrame:
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    occurrences = terms.select("term")
-    candidates = occurrences.mapInArrow(_local_candidates(k), _CANDIDATE).distinct()
-    total = occurrences.select(F.count("*")).scalar()
-    counted = (
-        occurrences.join(F.broadcast(candidates), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("est_count"))
-    )
-    return counted.filter(F.col("est_count") * F.lit(k) >= total)
+    counted = terms.groupBy("term").agg(F.count("*").alias("est_count"))
+    total = counted.select(F.sum("est_count")).scalar()
+    return counted.filter(F.col("term").isNotNull() & (F.col("est_count") * F.lit(k) >= total))

@@ -15,8 +15,8 @@ Plan shape, chosen so that no single term or document loads one task:
 2. ``doc_freq`` is a second partial count of those postings per term;
 3. weights are attached by joining postings to the per-term IDF table on
    ``term``. The planner broadcasts that table when its measured size
-   allows; otherwise adaptive execution splits the partitions of very
-   frequent terms. A window over ``term`` would instead send every posting
+   allows; otherwise both sides are shuffled for the join alone, which lets
+   adaptive execution split the partitions of very frequent terms. A window over ``term`` would instead send every posting
    of ``the`` to a single task;
 4. ``n_docs`` is a scalar subquery over the document list (not the
    postings), so documents without terms still count.
@@ -73,9 +73,20 @@ def inverse_document_frequencies(doc_freq: DataFrame, n_docs: Column, mode: str
     return doc_freq.select("term", "doc_freq", idf_expr(n_docs, F.col("doc_freq"), mode).alias("idf"))
 
 
+def with_idf(postings: DataFrame, idf: DataFrame) -> DataFrame:
+    """Postings with the ``idf`` of their term.
+
+    The IDF table comes out of an aggregation by term. Joined on the bare column, it
+    would keep that partitioning, and a join can be split at a frequent term only when
+    both sides are shuffled for it. The join key is therefore a new expression.
+    """
+    keyed = idf.select(F.concat("term", F.lit("")).alias("_term"), "idf")
+    return postings.join(keyed, F.col("term") == F.col("_term"), "inner").drop("_term")
+
+
 def weigh(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """``term, doc_id, tfidf``: each posting's tf times its term's idf."""
-    joined = tf.join(idf.select("term", "idf"), "term", "inner")
+    joined = with_idf(tf, idf)
     return joined.select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
@@ -103,7 +114,7 @@ class Index:
 
     @property
     def full(self) -> DataFrame:
-        joined = self.counts.join(self.idf.select("term", "idf"), "term", "inner")
+        joined = with_idf(self.counts, self.idf)
         tf = log_tf("term_count")
         return joined.select(
             "term", "doc_id", "term_count", tf.alias("tf"), (tf * F.col("idf")).alias("tfidf")

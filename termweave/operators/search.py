@@ -94,7 +94,9 @@ def search_keys(
     pieces = key_pieces(keys)
     postings = index.select("term", "doc_id", weight_col)
     if pieces.count() <= broadcast_rows:
-        joined = postings.repartition("doc_id").join(F.broadcast(pieces), "term", "inner")
+        # Postings that no query asks for are left out before the rest is moved.
+        asked = postings.join(F.broadcast(pieces.select("term").distinct()), "term", "left_semi")
+        joined = asked.repartition("doc_id").join(F.broadcast(pieces), "term", "inner")
     else:
         joined = postings.join(pieces, "term", "inner")
     return joined.groupBy("key", "doc_id").agg(F.sum(F.col(weight_col) * F.col("times")).alias("score"))

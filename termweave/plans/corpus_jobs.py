@@ -17,7 +17,7 @@ from termweave.operators import index as ix
 from termweave.operators.index import Index, line_terms
 from termweave.plans.common import snapshot, snapshot_index
 from termweave.sources.manifest import distinct_lines
-from termweave.sources.storage import fresh_path, write_new
+from termweave.sources.storage import fresh_path, refuse_existing, write_new, write_once
 from termweave.sources.tables import read_table
 
 
@@ -54,10 +54,12 @@ def build_tfidf_index(
     """Two-stage index build: write the term-frequency table, then weigh it into the index.
 
     The second stage reads the compact stored tf table instead of the text,
-    and takes ``n_docs`` from the corpus, never from the postings.
+    and takes ``n_docs`` from the corpus, never from the postings. An existing
+    index is refused; a tf table left by a stopped run is used.
     """
+    refuse_existing(spark, index_path)
     snap = snapshot(spark, tables_dir, **snapshot_args)
-    write_new(snapshot_index(snap).tf, tf_path)
+    write_once(snapshot_index(snap).tf, tf_path)
     tf = spark.read.parquet(tf_path)
     doc_freq = ix.document_frequencies(tf)
     idf = ix.inverse_document_frequencies(doc_freq, snap.n_docs, idf_mode)

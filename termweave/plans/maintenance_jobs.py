@@ -9,7 +9,7 @@ from termweave.sources.storage import fresh_path
 from termweave.sources.tables import read_table
 
 # Default cut between the first stored state and the merged events.
-FIRST_STATE_CUT = "2026-03-01 00:00:00"
+FIRST_STATE_CUT = "2026-03-01 00:00:00+00:00"
 
 
 def update_index(spark: SparkSession, tables_dir: str, store_root: str, cut: str = FIRST_STATE_CUT) -> IndexStore:

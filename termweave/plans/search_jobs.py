@@ -17,20 +17,25 @@ from termweave.plans.common import (
 )
 from termweave.plans.corpus_jobs import build_tfidf_index
 from termweave.functions.text import query_pieces
-from termweave.sources.storage import fresh_path, write_new
+from termweave.sources.storage import fresh_path, path_exists, refuse_existing, write_new, write_once
 from termweave.sources.tables import read_table, spread
 
 # Query of the flagship search over the shared documents table.
 DOCUMENTS_QUERY = "the license und"
+# Query of the search over raw web pages: markup terms.
+PAGES_QUERY = "< href </"
 
 
 def corpus_index(spark: SparkSession, tables_dir: str, idf_mode: str = "floor") -> Index:
     return snapshot_index(snapshot(spark, tables_dir), idf_mode)
 
 
-def search_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    """``doc_id, score`` of one query against the current index."""
-    return se.search(corpus_index(spark, tables_dir).tfidf, spark, query)
+def search_query(
+    spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, hits_path: str | None = None
+) -> DataFrame:
+    """``doc_id, score`` of one query against the current index, written as the hits table and read back."""
+    hits = se.search(corpus_index(spark, tables_dir).tfidf, spark, query)
+    return spark.read.parquet(write_new(hits, hits_path or fresh_path(spark, "hits")))
 
 
 def search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +68,10 @@ def ranked_search_query(
 ) -> DataFrame:
     """The documented workflow: build (and store) the index, search, rank, store the ranked hits."""
     out_dir = out_dir or fresh_path(spark, "ranked-search")
-    _, index_path = build_tfidf_index(spark, tables_dir, f"{out_dir}/tf", f"{out_dir}/tfidf")
-    index = spark.read.parquet(index_path)
+    refuse_existing(spark, f"{out_dir}/hits")
+    if not path_exists(spark, f"{out_dir}/tfidf"):
+        build_tfidf_index(spark, tables_dir, f"{out_dir}/tf", f"{out_dir}/tfidf")
+    index = spark.read.parquet(f"{out_dir}/tfidf")
     ranked = rank_hits_by_score(se.search(index, spark, query)).select("doc_id", "score", "rank")
     write_new(ranked.orderBy("rank"), f"{out_dir}/hits")
     return spark.read.parquet(f"{out_dir}/hits")
@@ -118,6 +125,19 @@ def pages_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.tfidf.withColumnRenamed("doc_id", "page_id")
 
 
+def search_pages(spark: SparkSession, tables_dir: str, query: str = PAGES_QUERY, out_dir: str | None = None) -> DataFrame:
+    """``page_id, score, rank``: web pages that match a query, markup terms such as ``<`` included.
+
+    The hits are stored first and then ranked, so a stopped run goes on from them.
+    """
+    out_dir = out_dir or fresh_path(spark, "page-search")
+    refuse_existing(spark, f"{out_dir}/ranked")
+    found = se.search(pages_index(spark, tables_dir).withColumnRenamed("page_id", "doc_id"), spark, query)
+    hits = spark.read.parquet(write_once(found.withColumnRenamed("doc_id", "page_id"), f"{out_dir}/hits"))
+    ranked = rank_hits_by_score(hits, "page_id").select("page_id", "score", "rank")
+    return spark.read.parquet(write_new(ranked.orderBy("rank"), f"{out_dir}/ranked"))
+
+
 def search_benchmark_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item_id, doc_id, score, rank``: every benchmark query against the documents index.
 

@@ -92,6 +92,21 @@ def write_new(
     return path
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists. A job with several outputs calls this for the one it writes last."""
+    if path_exists(spark, path):
+        raise OutputExistsError(f"output already exists: {path}")
+
+
+def write_once(df: DataFrame, path: str, **options) -> str:
+    """``write_new``, but an existing output is kept.
+
+    Outputs are always complete, so a job that was stopped between two of them goes on
+    with what it finished when it is run again with the same paths.
+    """
+    return path if path_exists(df.sparkSession, path) else write_new(df, path, **options)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -1,10 +1,9 @@
 """Answer queries as they arrive in the log, against a stored index held fixed.
 
-A redelivered row is an exact copy, so de-duplication on ``(query_id,
-received_at)`` under a watermark on ``received_at`` keeps the state bounded
-while answering every query once. Each micro-batch appends its answers
-under its own batch number; a replayed batch overwrites only its own
-answers, so no query is answered twice.
+Every query is answered once, however late or often its row is delivered: the ids
+of answered queries, those without hits included, are kept in a table beside the
+answers, and each micro-batch takes only ids not yet in it. Both tables are written
+under the batch's own number, so a replayed batch overwrites only its own rows.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.sources.storage import path_exists, reliable_checkpoint
 from termweave.streaming.sources import QUERY_LOG_SCHEMA, table_stream
 
 ANSWERS_SCHEMA = "query_id bigint, doc_id string, score double, rank bigint, batch bigint"
@@ -20,16 +20,20 @@ ANSWERS_SCHEMA = "query_id bigint, doc_id string, score double, rank bigint, bat
 def answer_batches(index_path: str, out_path: str, k: int = 10):
     from termweave.plans.log_jobs import top_answers
 
+    def store(rows: DataFrame, path: str, batch_id: int) -> None:
+        numbered = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(path)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        index = batch.sparkSession.read.parquet(index_path)
-        answers = top_answers(index, batch.select("query_id", "query"), k)
-        (
-            answers.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(out_path)
-        )
+        spark, seen_path = batch.sparkSession, f"{out_path}-ids"
+        new = batch.select("query_id", "query").dropDuplicates(["query_id"])
+        if path_exists(spark, seen_path):
+            seen = spark.read.schema("query_id bigint, batch bigint").parquet(seen_path)
+            new = new.join(seen.filter(F.col("batch") != batch_id), "query_id", "left_anti")
+        new = reliable_checkpoint(new)
+        store(top_answers(spark.read.parquet(index_path), new, k), out_path, batch_id)
+        store(new.select("query_id"), seen_path, batch_id)
 
     return run
 
@@ -41,15 +45,11 @@ def start_query_answers(
     out_path: str,
     checkpoint: str,
     k: int = 10,
-    redelivery_window: str = "1 hour",
     available_now: bool = True,
     files_per_batch: int | None = None,
 ):
     log = table_stream(spark, source_dir, "query_log", QUERY_LOG_SCHEMA, files_per_batch)
-    distinct = log.withWatermark("received_at", redelivery_window).dropDuplicates(["query_id", "received_at"])
-    writer = distinct.writeStream.foreachBatch(answer_batches(index_path, out_path, k)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = log.writeStream.foreachBatch(answer_batches(index_path, out_path, k)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
