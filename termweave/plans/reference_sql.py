@@ -99,6 +99,8 @@ TERM_FREQUENCIES = f"WITH {_snapshot()} SELECT term, doc_id, tf FROM weights"
 
 TFIDF_INDEX = f"WITH {_snapshot()} SELECT term, doc_id, tfidf FROM weights"
 
+FULL_INDEX = f"WITH {_snapshot()} SELECT term, doc_id, term_count, tf, tfidf FROM weights"
+
 TFIDF_REAL_IDF_INDEX = f"WITH {_snapshot()} SELECT term, doc_id, tfidf_real AS tfidf FROM weights"
 
 DOCUMENT_FREQUENCY = f"WITH {_snapshot()} SELECT term, doc_freq FROM doc_freq"
@@ -182,6 +184,12 @@ def documents_ranked_search_sql(query: str) -> str:
 SELECT doc_id, score, row_number() OVER (ORDER BY round(score, 6) DESC, doc_id ASC) AS rank FROM hits"""
 
 
+def pages_ranked_search_sql(query: str) -> str:
+    """Ranked hits of one query over raw web pages."""
+    return f"""WITH {_documents('pages', 'page_id', 'html')}, {_query_hits('tfidf', query)}
+SELECT doc_id AS page_id, score, row_number() OVER (ORDER BY round(score, 6) DESC, doc_id ASC) AS rank FROM hits"""
+
+
 BENCHMARK_SEARCH = f"""WITH {_documents('documents', 'doc_id', 'text')},
 pieces AS (SELECT item_id, unnest({_pieces('text')}) AS term FROM benchmark),
 matched AS (SELECT item_id, term, count(*) AS times FROM pieces WHERE term <> '' GROUP BY item_id, term),
