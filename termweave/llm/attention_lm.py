@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from termweave.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from termweave.llm.sampling import sample_per_class
 
-WINDOW, STRIDE, WIDTH = 32, 24, 16
+WINDOW, STRIDE, WIDTH = 32, 26, 16
 #: The most frequent ids have an input vector, or an output, of their own; the last of each stands for all others.
-INPUTS, OUTPUTS = 512, 128
+INPUTS, OUTPUTS = 512, 96
 WINDOWS_AT_ONCE = 256
-MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+MASK = np.tri(WINDOW, dtype=np.float32)
+#: Exponents are kept within this, which spares looking for the greatest of each row.
+BOUND = 60
 
 
 @lru_cache(maxsize=1)
@@ -69,17 +71,17 @@ class AttentionModel:
         p = self.params
         x = p["embed"][np.minimum(self.place[ids], INPUTS - 1)] + p["position"]
         q, k, v = np.split(x @ p["qkv"], 3, axis=-1)
-        weights = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + MASK
-        np.exp(weights - weights.max(axis=-1, keepdims=True), out=weights)
+        weights = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
+        np.exp(np.clip(weights, -BOUND, BOUND, out=weights), out=weights)
+        weights *= MASK
         weights /= weights.sum(axis=-1, keepdims=True)
         return x, q, k, v, weights, weights @ v
 
     def logits(self, both: np.ndarray) -> np.ndarray:
-        """Scores of the outputs, the greatest of them zero."""
+        """Scores of the outputs; their exponentials are in proportion to the probabilities."""
         scores = both @ self.params["out"]
         scores += self.params["bias"]
-        scores -= scores.max(axis=-1, keepdims=True)
-        return scores
+        return np.clip(scores, -BOUND, BOUND, out=scores)
 
     def score(self, texts: list[list[int]]) -> np.ndarray:
         """Log10 probability of each text and its end; ``texts`` hold ids without the end."""
