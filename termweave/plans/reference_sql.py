@@ -277,6 +277,21 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY round(score, 6
            FROM key_hits)
 SELECT k.query_id, r.doc_id, r.score, r.rank FROM keyed k JOIN ranked r USING (key) WHERE r.rank <= 10"""
 
+SNIPPETS = f"""WITH {_log_hits(_snapshot())},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY round(score, 6) DESC, doc_id) AS rank
+           FROM key_hits),
+asked AS (SELECT DISTINCT key, unnest(string_split(key, ' ')) AS term FROM ranked),
+line_terms AS (SELECT DISTINCT doc_id, file_id, line_no, unnest({_terms('line')}) AS term FROM doc_lines),
+matched AS (
+  SELECT r.key, r.doc_id, r.rank, t.file_id, t.line_no, count(*)::INTEGER AS n_matched
+  FROM ranked r JOIN asked a USING (key) JOIN line_terms t ON t.doc_id = r.doc_id AND t.term = a.term
+  WHERE r.rank <= 10 GROUP BY ALL),
+best AS (
+  SELECT DISTINCT ON (m.key, m.doc_id) m.* FROM matched m JOIN held h USING (file_id)
+  ORDER BY m.key, m.doc_id, m.n_matched DESC, h.path, m.line_no)
+SELECT k.query_id, b.doc_id, b.rank, b.file_id, b.line_no, b.n_matched, l.line
+FROM keyed k JOIN best b USING (key) JOIN doc_lines l USING (file_id, line_no)"""
+
 QUERY_RESULT_SUMMARY = f"""WITH {_log_hits(_snapshot())},
 per_key AS (SELECT key, count(*) AS n_hits, max(score) AS top_score FROM key_hits GROUP BY key)
 SELECT k.query_id,
@@ -347,6 +362,21 @@ iv AS (SELECT path, file_id, op, modified_at AS valid_from,
               lead(modified_at) OVER (PARTITION BY path ORDER BY modified_at, file_id) AS valid_to FROM events)
 SELECT path, file_id, valid_from, valid_to, valid_to IS NULL AS is_current FROM iv WHERE op = 'put'"""
 
+CORPUS_GROWTH = f"""
+WITH events AS (SELECT DISTINCT ON (file_id) *, (modified_at AT TIME ZONE 'UTC')::DATE AS event_day FROM corpus_files),
+days AS (SELECT DISTINCT event_day AS day FROM events),
+decided AS (SELECT DISTINCT ON (d.day, e.path) d.day, e.* FROM days d JOIN events e ON e.event_day <= d.day
+            ORDER BY d.day, e.path, e.modified_at DESC, e.file_id DESC),
+held AS (SELECT day, file_id, regexp_extract(path, '[^/]*$') AS doc_id FROM decided
+         WHERE op = 'put' AND left(regexp_extract(path, '[^/]*$'), 1) NOT IN ('_', '.')),
+terms AS (SELECT DISTINCT file_id, term FROM (SELECT file_id, unnest({_terms('line')}) AS term FROM corpus_lines)
+          WHERE term <> ''),
+sizes AS (SELECT day, count(DISTINCT doc_id) AS n_docs FROM held GROUP BY day),
+found AS (SELECT day, count(DISTINCT term) AS n_terms, count(DISTINCT (term, doc_id)) AS n_postings
+          FROM held JOIN terms USING (file_id) GROUP BY day)
+SELECT day, coalesce(n_docs, 0), coalesce(n_terms, 0), coalesce(n_postings, 0)
+FROM days LEFT JOIN sizes USING (day) LEFT JOIN found USING (day)"""
+
 INDEX_AS_OF = (
     f"WITH {_snapshot(extra_filter='TRUE')} SELECT term, doc_id, tfidf FROM weights"
 ).replace("FROM corpus_files) WHERE copy_no = 1)", "FROM corpus_files) WHERE copy_no = 1\n    AND modified_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00')")
