@@ -80,38 +80,50 @@ def empty_state(spark) -> IndexState:
     )
 
 
-def merge(state: IndexState, new_events: DataFrame, lines: DataFrame, touched_files: DataFrame | None = None) -> IndexState:
-    """Next state after ``new_events``; ``lines`` are all lines known so far.
+def next_versions(versions: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The deciding event of every path once ``new_events`` are known."""
+    return decide(versions.select(*VERSION_COLUMNS).unionByName(new_events.select(*VERSION_COLUMNS)))
+
+
+def affected_documents(before: DataFrame, after: DataFrame, touched_files: DataFrame | None = None) -> DataFrame:
+    """``doc_id`` of documents to recount when versions go from ``before`` to ``after``.
 
-    ``touched_files`` (``file_id``) names files that received new lines in
-    this batch; their documents are recounted too.
+    ``touched_files`` (``file_id``) names files that received new lines; their
+    documents are among them too.
     """
-    versions = decide(state.versions.unionByName(new_events.select(*VERSION_COLUMNS)))
-    old_held, new_held = held_of(state.versions), held_of(versions)
-    changed = versions.join(state.versions.select("path", "file_id", "op"), ["path", "file_id", "op"], "left_anti")
-    changed_paths = changed.select("path").unionByName(
-        state.versions.join(versions.select("path"), "path", "left_anti").select("path")
-    )
-    affected = (
-        old_held.join(changed_paths, "path", "left_semi").select("doc_id")
-        .unionByName(new_held.join(changed_paths, "path", "left_semi").select("doc_id"))
-    )
+    old_held, new_held = held_of(before), held_of(after)
+    # Every path of before is still in after, so its deciding event either stayed or is new there.
+    changed = after.join(before.select("path", "file_id", "op"), ["path", "file_id", "op"], "left_anti").select("path")
+    affected = old_held.join(changed, "path", "left_semi").unionByName(new_held.join(changed, "path", "left_semi"))
     if touched_files is not None:
-        affected = affected.unionByName(new_held.join(touched_files, "file_id", "left_semi").select("doc_id"))
-    affected = affected.distinct()
+        affected = affected.unionByName(new_held.join(touched_files, "file_id", "left_semi").select(*affected.columns))
+    return affected.select("doc_id").distinct()
+
 
-    old_postings = state.counts.join(affected, "doc_id", "left_semi")
-    new_postings = counts_for(affected, new_held, lines)
+def merge_counts(
+    counts: DataFrame, doc_freq: DataFrame, affected: DataFrame, held: DataFrame, lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The next ``counts`` and ``doc_freq`` when ``affected`` documents are counted anew.
+
+    ``counts`` may be any part of the stored counts that holds all of the affected documents.
+    """
+    new_postings = counts_for(affected, held, lines)
     delta = (
         new_postings.select("term", F.lit(1).alias("d"))
-        .unionByName(old_postings.select("term", F.lit(-1).alias("d")))
+        .unionByName(counts.join(affected, "doc_id", "left_semi").select("term", F.lit(-1).alias("d")))
         .groupBy("term")
         .agg(F.sum("d").alias("d"))
     )
-    doc_freq = (
-        state.doc_freq.join(delta, "term", "full")
+    next_doc_freq = (
+        doc_freq.join(delta, "term", "full")
         .select("term", (F.coalesce("doc_freq", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("doc_freq"))
         .filter(F.col("doc_freq") > 0)
     )
-    counts = state.counts.join(affected, "doc_id", "left_anti").unionByName(new_postings)
-    return IndexState(versions, counts, doc_freq)
+    return counts.join(affected, "doc_id", "left_anti").unionByName(new_postings), next_doc_freq
+
+
+def merge(state: IndexState, new_events: DataFrame, lines: DataFrame, touched_files: DataFrame | None = None) -> IndexState:
+    """Next state after ``new_events``; ``lines`` are all lines known so far."""
+    versions = next_versions(state.versions, new_events)
+    affected = affected_documents(state.versions, versions, touched_files)
+    return IndexState(versions, *merge_counts(state.counts, state.doc_freq, affected, held_of(versions), lines))

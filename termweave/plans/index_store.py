@@ -2,8 +2,13 @@
 
 Layout under ``root``::
 
-    state-<n>-<id>/versions|counts|doc_freq   one complete state per applied batch
-    commits/<n>                                written last: marks state <n> as complete
+    state-<n>-<id>/versions|doc_freq        one row per path and per term
+    state-<n>-<id>/counts/bucket=<b>        postings of the documents in changed buckets only
+    commits/<n>                             written last: marks state <n> as complete
+
+Documents are dealt into buckets by a hash of their id. A batch reads and writes only the
+buckets of the documents it changes, and its commit says where the current copy
+of every bucket lies, so the postings of all other documents stay where they are.
 
 Every state is written into a fresh folder and only then committed, so a
 stop at any point leaves the last committed state intact; the batch is
@@ -14,17 +19,32 @@ so a rerun of the same batch changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators.incremental import IndexState, empty_state, merge
-from termweave.sources.storage import path_exists, write_new
-
+from termweave.operators.incremental import (
+    IndexState,
+    affected_documents,
+    empty_state,
+    held_of,
+    merge_counts,
+    next_versions,
+)
+from termweave.sources.storage import path_exists, reliable_checkpoint, write_new
 
 VERSIONS_SCHEMA = "path string, file_id bigint, op string, modified_at timestamp"
 COUNTS_SCHEMA = "term string, doc_id string, term_count bigint"
 DOC_FREQ_SCHEMA = "term string, doc_freq bigint"
+COMMIT_SCHEMA = "batch int, state string, buckets map<int, string>"
+#: Buckets of documents, and the tasks that write one of them.
+BUCKETS = 64
+TASKS_PER_BUCKET = 16
+
+
+def bucket_of(doc_id: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(BUCKETS)).cast("int")
 
 
 class IndexStore:
@@ -32,39 +52,51 @@ class IndexStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def committed(self, batch: int) -> bool:
+        return path_exists(self.spark, f"{self.root}/commits/{batch:08d}")
+
+    def last_commit(self) -> Row | None:
+        """``batch, state, buckets`` of the newest complete state; ``buckets`` maps each bucket to its folder."""
         path = f"{self.root}/commits"
         if not path_exists(self.spark, path):
-            return []
-        markers = self.spark.read.schema("batch int, state string").option("recursiveFileLookup", "true")
-        rows = markers.parquet(path).collect()
-        return sorted((r.batch, r.state) for r in rows)
+            return None
+        commits = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+        return commits.orderBy(F.col("batch").desc()).first()
 
-    def committed(self, batch: int) -> bool:
-        return any(b == batch for b, _ in self._commits())
+    def _counts(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(*folders) if folders else empty_state(self.spark).counts
 
     def state(self) -> IndexState:
-        commits = self._commits()
-        if not commits:
+        last = self.last_commit()
+        if last is None:
             return empty_state(self.spark)
-        folder = commits[-1][1]
         read = self.spark.read
         return IndexState(
-            read.schema(VERSIONS_SCHEMA).parquet(f"{folder}/versions"),
-            read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts"),
-            read.schema(DOC_FREQ_SCHEMA).parquet(f"{folder}/doc_freq"),
+            read.schema(VERSIONS_SCHEMA).parquet(f"{last.state}/versions"),
+            self._counts(last.buckets.values()),
+            read.schema(DOC_FREQ_SCHEMA).parquet(f"{last.state}/doc_freq"),
         )
 
     def apply(self, batch: int, events: DataFrame, lines: DataFrame, touched_files: DataFrame | None = None) -> bool:
         """Merge one batch; returns False when the batch was already committed."""
         if self.committed(batch):
             return False
-        nxt = merge(self.state(), events, lines, touched_files)
+        last, before = self.last_commit(), self.state()
         folder = f"{self.root}/state-{batch:08d}-{uuid.uuid4().hex[:8]}"
-        write_new(nxt.versions, f"{folder}/versions")
-        write_new(nxt.counts, f"{folder}/counts")
-        write_new(nxt.doc_freq, f"{folder}/doc_freq")
-        marker = self.spark.createDataFrame([(batch, folder)], "batch int, state string")
+        write_new(next_versions(before.versions, events), f"{folder}/versions")
+        versions = self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{folder}/versions")
+        affected = reliable_checkpoint(affected_documents(before.versions, versions, touched_files))
+        changed = {row.bucket for row in affected.select(bucket_of().alias("bucket")).distinct().collect()}
+        buckets = dict(last.buckets) if last else {}
+        stored = self._counts(path for bucket, path in buckets.items() if bucket in changed)
+        counts, doc_freq = merge_counts(stored, before.doc_freq, affected, held_of(versions), lines)
+        dealt = counts.withColumn("bucket", bucket_of()).repartition("bucket", F.pmod(F.xxhash64("term"), F.lit(TASKS_PER_BUCKET)))
+        write_new(dealt, f"{folder}/counts", partition_by=["bucket"])
+        write_new(doc_freq, f"{folder}/doc_freq")
+        written = {bucket: f"{folder}/counts/bucket={bucket}" for bucket in changed}
+        buckets = {b: path for b, path in (buckets | written).items() if b not in changed or path_exists(self.spark, path)}
+        marker = self.spark.createDataFrame([(batch, folder, buckets)], COMMIT_SCHEMA)
         write_new(marker.coalesce(1), f"{self.root}/commits/{batch:08d}")
         return True
 

@@ -75,6 +75,23 @@ def test_store_skips_committed_batches(spark, scratch):
     assert store.index().count() > 0
 
 
+def test_small_batch_leaves_other_documents_untouched(spark, scratch):
+    # Made-up files, one document each; then one of them gets a newer version and another is deleted.
+    files = [(i, f"/corpus/a/{i}.txt", "put", 10, ts(0), ts(1)) for i in range(100)]
+    later = [(200, "/corpus/a/7.txt", "put", 10, ts(5), ts(6)), (201, "/corpus/a/8.txt", "delete", None, ts(5), ts(6))]
+    lines = spark.createDataFrame([(i, 1, f"word{i} shared") for i in (*range(100), 200)], LINES_SCHEMA)
+    columns = ("path", "file_id", "op", "modified_at")
+    store = IndexStore(spark, f"{scratch}/store")
+    store.apply(0, spark.createDataFrame(files, FILES_SCHEMA).select(*columns), lines)
+    before = store.last_commit().buckets
+    store.apply(1, spark.createDataFrame(later, FILES_SCHEMA).select(*columns), lines)
+    after = store.last_commit().buckets
+    assert len(before) > 40
+    assert len(set(before.items()) - set(after.items())) <= 2
+    got = {(r.term, r.doc_id): round(r.tfidf, 9) for r in store.index().collect()}
+    assert got == batch_index(spark, spark.createDataFrame(files + later, FILES_SCHEMA), lines)
+
+
 def _land(spark, folder, name, rows, schema, part):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/staging-{name}-{part}")
     src = f"{folder}/staging-{name}-{part}"
