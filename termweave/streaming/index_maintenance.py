@@ -5,8 +5,9 @@ Both ingest tables are read as streams and unioned into one stream of
 arrived together. A batch
 
 1. appends its distinct new lines to a lines table (partitioned by batch);
-2. quarantines lines whose file the manifest has not listed yet (they stay
-   in the lines table and are used once their event arrives);
+2. notes which files the manifest has listed, and quarantines lines of others (they
+   stay in the lines table and are used once their event arrives, which also
+   releases them from quarantine);
 3. merges its events into the stored, versioned index, recounting only the
    documents whose held versions changed or that received lines.
 
@@ -26,6 +27,7 @@ from termweave.sources.storage import path_exists
 from termweave.streaming.sources import FILES_SCHEMA, LINES_SCHEMA, table_stream
 
 STORED_LINES_SCHEMA = "file_id bigint, line_no bigint, line string, batch bigint"
+LISTED_SCHEMA = "file_id bigint, batch bigint"
 
 
 def tagged_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,6 +43,12 @@ def tagged_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
     return events.unionByName(lines)
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's part of a table; a replayed batch replaces its own part only."""
+    writer = rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
 def maintain(root: str):
     store_root = f"{root}/index"
     lines_path = f"{root}/lines"
@@ -56,22 +64,12 @@ def maintain(root: str):
         if path_exists(spark, lines_path):
             known = spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path).filter(F.col("batch") != batch_id)
             new_lines = new_lines.join(known.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
-        new_lines = new_lines.dropDuplicates(["file_id", "line_no"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (
-            new_lines.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(lines_path)
-        )
+        new_lines = new_lines.dropDuplicates(["file_id", "line_no"])
+        _write_batch(new_lines, lines_path, batch_id)
+        _write_batch(events.select("file_id").distinct(), f"{root}/listed", batch_id)
         all_lines = spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path).drop("batch")
-        listed = store.state().versions.select("file_id").unionByName(events.select("file_id"))
-        orphans = new_lines.join(listed, "file_id", "left_anti")
-        (
-            orphans.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{root}/quarantine")
-        )
+        listed = spark.read.schema(LISTED_SCHEMA).parquet(f"{root}/listed")
+        _write_batch(new_lines.join(listed, "file_id", "left_anti"), f"{root}/quarantine", batch_id)
         touched = new_lines.select("file_id").distinct()
         store.apply(batch_id, events, all_lines, touched)
 
@@ -94,3 +92,9 @@ def start_index_maintenance(
 def current_index(spark: SparkSession, root: str) -> DataFrame:
     """``term, doc_id, tfidf`` of the last committed state."""
     return IndexStore(spark, f"{root}/index").index().select("term", "doc_id", "tfidf")
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file_id, line_no, line`` of lines whose file the manifest hasn't listed to this day."""
+    held_back = spark.read.schema(STORED_LINES_SCHEMA).parquet(f"{root}/quarantine").drop("batch")
+    return held_back.join(spark.read.schema(LISTED_SCHEMA).parquet(f"{root}/listed"), "file_id", "left_anti")

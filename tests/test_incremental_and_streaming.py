@@ -129,6 +129,9 @@ def test_streaming_index_maintenance_equals_rebuild(spark, scratch):
     files = spark.createDataFrame(EVENTS, FILES_SCHEMA)
     lines = spark.createDataFrame(LINES, LINES_SCHEMA)
     assert got == batch_index(spark, files, lines)
+    # Lines of files 4 to 7 came before their events and are released; file 99 never had one.
+    held_back = index_maintenance.quarantined_lines(spark, root).collect()
+    assert [(r.file_id, r.line) for r in held_back] == [(99, "orphan line")]
 
 
 def brute_volume(rows):
