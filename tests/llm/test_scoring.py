@@ -18,6 +18,14 @@ def test_each_position_is_scored_once():
         assert positions == list(range(n - 1))
 
 
+def test_context_before_each_token_and_ids_predicted_from_it():
+    _, at, scored = attention_lm.windows_of(np.array([500]))
+    before = np.broadcast_to(np.arange(attention_lm.WINDOW), at.shape)[scored & (at >= attention_lm.WINDOW)]
+    assert before.min() >= 8
+    model = attention_lm.fit([np.arange(200)], 300, steps=1)
+    assert (model.within == 0).sum() >= 127
+
+
 def test_the_model_learns_and_its_probabilities_add_up():
     rng = np.random.default_rng(0)
     texts = [np.tile(rng.permutation(6), 30) for _ in range(60)]
