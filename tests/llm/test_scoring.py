@@ -51,6 +51,21 @@ def _given_end(model, before, token):
     return (earlier + log_of(len(before) + 1, model.end)) / math.log(10)
 
 
+def test_every_text_teaches_the_model(spark):
+    kinds = ["red green blue " * 40, "one two three " * 40, "north east south " * 40]
+    texts = [kinds[i % 3] for i in range(1200)] + [" zebra" * 9, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    model = attention_lm.train(docs, most=1)
+    encode = attention_lm.tokenizer(attention_lm.read_ranks()).encode_ordinary
+    ids = [encode(kind) for kind in kinds]
+    counts = np.bincount(np.concatenate([[model.end, *i, model.end] for i in ids]), minlength=model.end + 1)
+    alone = [attention_lm.fit([np.array(i)], model.end, counts=counts).score(ids).min() for i in ids]
+    assert model.score(ids).min() > max(alone) / 2
+    zebra, unseen = encode(" zebra")[0], encode(" giraffe")[0]
+    assert model.place[zebra] < model.place[unseen]
+    assert attention_lm.train(docs.limit(0)).score([[1, 2]]).shape == (1,)
+
+
 @pytest.mark.parametrize("common", [1, 500_000])
 def test_baseline_equals_plain_counts(spark, monkeypatch, common):
     monkeypatch.setattr(scoring, "COMMON_WORDS", common)
