@@ -4,7 +4,8 @@ Menus, notices and footers are the same markup on many pages of a site. Each ele
 source is hashed, hashes are counted by host in Spark, and elements found on many
 different pages of their host are deleted. Sites with few pages repeat too little to
 tell, so elements that are boilerplate by their tag, role or class go as well. Prose
-inside a marked article stays even if other pages quote it.
+inside a marked article stays even if other pages quote it, and so does whatever is
+around an article.
 """
 
 from __future__ import annotations
@@ -61,14 +62,35 @@ class Element:
     start: int
     end: int = 0
     in_article: bool = False
+    holds_article: bool = False
 
     def is_boilerplate(self) -> bool:
+        if self.holds_article:
+            return False
         if self.tag in BOILERPLATE_TAGS or (self.tag == "header" and not self.in_article):
             return True
         if not self.rest or self.tag in ("html", "body", "article", "main"):
             return False
-        values = (" ".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(self.rest))
-        return any(not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in values)
+        return any(self._tells(m[1].lower(), "".join(m.groups("")[1:]).lower()) for m in ATTRIBUTE.finditer(self.rest))
+
+    def _tells(self, attribute: str, value: str) -> bool:
+        """Whether an attribute names boilerplate.
+
+        Inside an article, ids name its topics ("related-work") and so may classes of its prose
+        and sections; there a name counts only if all of its words are boilerplate, and an id
+        of prose or a section never does.
+        """
+        part = self.in_article and (self.tag in PROSE or self.tag == "section")
+        if part and attribute == "id":
+            return False
+        names = [set(re.findall("[a-z]+", name)) for name in value.split()]
+        if part or self.in_article and attribute == "id":
+            return any(words and words <= BOILERPLATE_NAMES for words in names)
+        return any(words & BOILERPLATE_NAMES for words in names)
+
+    def is_comment(self) -> bool:
+        """Whether an article is a reader's comment."""
+        return any(re.search(r"\bcomments?\b", m[0], re.I) for m in ATTRIBUTE.finditer(self.rest))
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
@@ -112,6 +134,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
             parent = elements[open_now[-1]]
             inside = parent.in_article or parent.tag in ("article", "main")
             elements.append(Element(tag, match["rest"], open_now[-1], match.start(), in_article=inside))
+            if tag == "main" or tag == "article" and not elements[-1].is_comment():
+                for around in reversed(open_now):
+                    if elements[around].holds_article:
+                        break
+                    elements[around].holds_article = True
             open_now.append(len(elements) - 1)
     if at < len(html):
         pieces.append((open_now[-1], html[at:]))
@@ -123,18 +150,27 @@ def subtree_hashes(html: str, elements: list[Element]) -> list[int | None]:
     """Hash of each block element's source; None for elements that are never a site's template."""
     return [
         xxhash.xxh64_intdigest(html[e.start : e.end]) - (1 << 63)
-        if e.tag in BLOCKS and e.tag not in ("html", "body", "main", "article") and not (e.in_article and e.tag in PROSE)
+        if e.tag in BLOCKS and e.tag not in ("html", "body", "main", "article") and not e.holds_article and not (e.in_article and e.tag in PROSE)
         else None
         for e in elements
     ]
 
 
 def main_text(html: str, templates: set[int]) -> str:
-    """The page's text without templates and boilerplate, blocks parted by an empty line."""
+    """The page's text without templates and boilerplate, blocks parted by an empty line.
+
+    A form that holds over half of the text is around the page and stays.
+    """
     elements, pieces = parse(html)
+    sizes = [0] * len(elements)
+    for owner, text in pieces:
+        sizes[owner] += len((text or "").strip())
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
     gone: list[bool] = []
-    for element, hashed in zip(elements, subtree_hashes(html, elements)):
-        gone.append(bool(gone) and gone[element.parent] or hashed in templates or element.is_boilerplate())
+    for element, hashed, size in zip(elements, subtree_hashes(html, elements), sizes):
+        around_page = element.tag == "form" and 2 * size > sizes[0]
+        gone.append(bool(gone) and gone[element.parent] or hashed in templates or (element.is_boilerplate() and not around_page))
     blocks, block = [], []
     for owner, text in (*pieces, (0, None)):
         if text is None:

@@ -33,6 +33,19 @@ def test_boilerplate_markup_and_broken_pages(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_main_text_stays_whatever_is_around_it_or_names_it():
+    def text(page):
+        return html_text.main_text(page, set())
+
+    assert text("<body><form id='form1'><nav>no</nav><div><p>A page in a form.</p></div></form></body>") == "A page in a form."
+    page = "<div class='widget'><form><article>Short.</article></form></div><p>" + "long " * 50
+    assert text(page).startswith("Short.")
+    parts = '<section id="related-work"><h2 id="search-methods">Search</h2><p class="notice-period">Two weeks.</p></section>'
+    ads = '<p class="ad">no</p><div class="share-buttons">no</div><div id="comments">no</div>'
+    assert text(f"<article>{parts}{ads}</article>") == "Search\n\nTwo weeks."
+    assert text('<article>Yes</article><section id="comments"><article class="comment">no</article></section>') == "Yes"
+
+
 def test_archives_round_trip_with_marks_inside_pages(spark):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     html = ["<p>é</p>", None, "", "<p>é</p>", inner, f"x{inner}{inner}y", "WARC/1.1\r\n", "a\r\n\r\nb\r\n\r\n", "long " * 50_000]
