@@ -33,7 +33,7 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not markup; none of it is text of the page.
-RAW = frozenset("script style title textarea template noscript iframe svg select".split())
+RAW = frozenset("script style title textarea template noscript iframe".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td "
@@ -41,10 +41,10 @@ BLOCKS = frozenset(
 )
 PROSE = frozenset("article blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li main ol p pre table tbody td th thead tr ul".split())
 # Start tags that close an open element of the named kinds.
-CLOSES = {tag: ("p",) for tag in BLOCKS} | {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+CLOSES = {tag: ("p", "svg", "select") for tag in BLOCKS} | {"hr": ("p", "svg")} | {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 # An open element is not closed from beyond these.
-SCOPES = frozenset("article body div html main section table td th ul ol dl".split())
-BOILERPLATE_TAGS = frozenset("nav aside footer form menu button dialog search head".split())
+SCOPES = frozenset("article body div foreignobject html main section table td th ul ol dl".split())
+BOILERPLATE_TAGS = frozenset("nav aside footer form menu button dialog search head svg select".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
@@ -62,6 +62,7 @@ class Element:
     start: int
     end: int = 0
     in_article: bool = False
+    in_svg: bool = False
     holds_article: bool = False
 
     def is_boilerplate(self) -> bool:
@@ -98,6 +99,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
 
     Tags may be missing or misnested: a start tag closes what can't hold it, an end tag
     closes everything opened since its start tag, and what is left open ends with the page.
+    Drawings and choice lists that are left open end at the next block or with their parent.
     """
     elements, pieces, open_now, at = [Element("", "", 0, 0)], [], [0], 0
 
@@ -125,6 +127,9 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
                 break
             if around in SCOPES:
                 break
+        drawing = tag == "svg" or elements[open_now[-1]].in_svg
+        if drawing and match["rest"].endswith("/"):
+            continue
         if tag == "br":
             pieces.append((open_now[-1], " "))
         elif tag in RAW:
@@ -133,7 +138,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
         elif tag not in VOID:
             parent = elements[open_now[-1]]
             inside = parent.in_article or parent.tag in ("article", "main")
-            elements.append(Element(tag, match["rest"], open_now[-1], match.start(), in_article=inside))
+            elements.append(Element(tag, match["rest"], open_now[-1], match.start(), in_article=inside, in_svg=drawing))
             if tag == "main" or tag == "article" and not elements[-1].is_comment():
                 for around in reversed(open_now):
                     if elements[around].holds_article:

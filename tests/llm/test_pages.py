@@ -46,6 +46,19 @@ def test_main_text_stays_whatever_is_around_it_or_names_it():
     assert text('<article>Yes</article><section id="comments"><article class="comment">no</article></section>') == "Yes"
 
 
+def test_drawings_and_choice_lists_end_where_they_should():
+    pages = {
+        "<p>a<svg class='x'/>b</p><p>c": "ab\n\nc",
+        "<p>a<svg><title/><path d=''/><g><text>no</text></g></svg>b": "ab",
+        "<div>a<svg><path></div>b": "a\n\nb",
+        "<div>a<svg><g><p>b</div>c": "a\n\nb\n\nc",
+        "<div><select><option>no<option>no</div>b": "b",
+        "<ul><li>a<select><option>no<li>b</ul>c": "a\n\nb\n\nc",
+        "<svg><svg></svg><foreignObject><div>no</div></foreignObject></svg>b": "b",
+    }
+    assert {page: html_text.main_text(page, set()) for page in pages} == pages
+
+
 def test_archives_round_trip_with_marks_inside_pages(spark):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     html = ["<p>é</p>", None, "", "<p>é</p>", inner, f"x{inner}{inner}y", "WARC/1.1\r\n", "a\r\n\r\nb\r\n\r\n", "long " * 50_000]
