@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from termweave.sources.storage import reliable_checkpoint
 
-#: An element is a site's template from so many different pages on, if they are this share of the host's pages.
+#: An element is a site's template from so many different pages on.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.05
-#: Template hashes that are broadcast at most; more are joined by a shuffle.
-BROADCAST_HASHES = 2_000_000
+#: Template hashes that are sent to all tasks at most; more are joined to the pages.
+BROADCAST_HASHES = 200_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S
@@ -186,11 +185,8 @@ def main_text(html: str, templates: set[int]) -> str:
     return "\n\n".join(filter(None, blocks))
 
 
-def site_templates(pages: DataFrame, html_col: str, host_col: str) -> DataFrame:
-    """``host, templates``: hashes of elements that recur across many different pages of a host.
-
-    Equal pages count as one. No host has more templates than twenty times the elements of a page.
-    """
+def page_elements(pages: DataFrame, html_col: str, host_col: str, page_col: str) -> DataFrame:
+    """Distinct hashes of the elements of each page that has a host, as ``host_col, page_col, _hash``."""
 
     @F.arrow_udf("array<long>")
     def hashes(texts: pa.Array) -> pa.Array:
@@ -198,32 +194,36 @@ def site_templates(pages: DataFrame, html_col: str, host_col: str) -> DataFrame:
         found = ({h for h in subtree_hashes(s, parse(s)[0]) if h is not None} for s in sources)
         return pa.array((sorted(f) for f in found), pa.list_(pa.int64()))
 
-    rows = pages.filter(f"{host_col} <> ''").select(
-        F.col(host_col).alias("host"), F.xxhash64(html_col).alias("page"), hashes(F.col(html_col)).alias("hashes")
-    )
-    # Hash 0 stands for the page as a whole, so that one count gives a host's pages too.
-    each = rows.select("host", "page", F.explode(F.concat(F.array(F.lit(0).cast("long")), "hashes")).alias("hash")).distinct()
-    counts = reliable_checkpoint(each.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES))
-    sizes = counts.filter("hash = 0").select("host", F.col("n").alias("pages"))
-    often = counts.filter("hash <> 0").join(sizes, "host").filter(F.col("n") >= LEAST_SHARE * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("hash").alias("templates"))
+    rows = pages.filter(f"{host_col} <> ''").select(host_col, page_col, hashes(F.col(html_col)).alias("hashes"))
+    return rows.select(host_col, page_col, F.explode("hashes").alias("_hash")).distinct()
 
 
 def extract(pages: DataFrame, html_col: str = "html", url_col: str = "url", text_col: str = "text") -> DataFrame:
     """``pages`` with ``text_col`` in place of ``html_col``: the whole main text, empty if there is none.
 
     Character references are decoded; white space within a block becomes one space. A null
-    page is empty, a page without a url has no site, repeated rows stay.
+    page is empty, a page without a url has no site, repeated rows stay. Equal pages of a
+    host count as one when its templates are found.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
-    hosted = pages.withColumn("_host", host)
-    templates = reliable_checkpoint(site_templates(hosted, html_col, "_host").withColumnRenamed("host", "_host"))
-    few = (templates.agg(F.sum(F.size("templates"))).first()[0] or 0) <= BROADCAST_HASHES
-    joined = hosted.join(F.broadcast(templates) if few else templates, "_host", "left")
+    hosted = pages.withColumn("_host", host).withColumn("_page", F.xxhash64(html_col))
+    elements = page_elements(hosted, html_col, "_host", "_page")
+    often = elements.groupBy("_host", "_hash").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES)
+    templates = reliable_checkpoint(often.select("_host", "_hash"))
+    by_host: dict[str, set[int]] = {}
+    if templates.count() <= BROADCAST_HASHES:
+        for name, hashed in templates.collect():
+            by_host.setdefault(name, set()).add(hashed)
+        joined = hosted.withColumn("_templates", F.lit(None).cast("array<long>"))
+    else:
+        on_page = elements.join(templates, ["_host", "_hash"]).groupBy("_host", "_page").agg(F.collect_list("_hash").alias("_templates"))
+        joined = hosted.join(on_page, ["_host", "_page"], "left")
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
 
     @F.arrow_udf("string")
-    def text(sources: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array((main_text(s.as_py() or "", set(k.as_py() or ())) for s, k in zip(sources, known)), pa.string())
+    def text(sources: pa.Array, hosts: pa.Array, known: pa.Array) -> pa.Array:
+        rows = zip(sources.to_pylist(), hosts.to_pylist(), known.to_pylist())
+        return pa.array((main_text(s or "", shared.value.get(h) or set(k or ())) for s, h, k in rows), pa.string())
 
     others = [c for c in pages.columns if c not in (html_col, text_col)]
-    return joined.select(*others, text(F.col(html_col), F.col("templates")).alias(text_col))
+    return joined.select(*others, text(F.col(html_col), F.col("_host"), F.col("_templates")).alias(text_col))

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from termweave.llm import html_text, warc
 from termweave.sources.storage import fresh_path
 
@@ -23,6 +25,15 @@ def test_what_a_site_repeats_is_removed(spark):
     assert texts[8] == "Our offer of the week\n\nx" and texts[10] == "Our offer of the week"
 
 
+@pytest.mark.parametrize("most", [0, 200_000])
+def test_a_section_menu_goes_whatever_the_size_of_its_site(spark, monkeypatch, most):
+    monkeypatch.setattr(html_text, "BROADCAST_HASHES", most)
+    menu = "<div>All of this section</div>"
+    for size in (8, 300):
+        pages = [("http://e.example/", f"{menu if i < 6 else ''}<p>own {i}") for i in range(size)]
+        assert extract(spark, [*pages, pages[0]]) == [f"own {i}" for i in [*range(size), 0]]
+
+
 def test_boilerplate_markup_and_broken_pages(spark):
     article = "<article><p>One &amp;\n two<br>three<p><b>Four<script>var t='</p>'</script> &eacute;</article>"
     around = '<head><title>no</title></head><nav><ul><li>no</ul></nav><div class="ad-box">no</div><!-- no --><form>no</form>'
