@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.components import connected_components
-from termweave.sources.storage import reliable_checkpoint
+from termweave.sources.storage import fresh_path, reliable_checkpoint, write_new
 
 SEED = 42
 PIVOTS = 16
@@ -136,16 +136,29 @@ def near_duplicates(
     """
     marked = docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle).alias("fp"))
     marked = reliable_checkpoint(marked)
-    nodes = marked.groupBy("fp").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    roots = reliable_checkpoint(connected_components(links(nodes, max_bits)).withColumnRenamed("node", "fp"))
-    rooted = nodes.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    rooted = _rooted(marked.groupBy("fp").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fp", "component_id")
     return marked.join(groups, "fp").select("doc_id", fingerprint_hex("fp").alias("fingerprint"), "component_id")
 
 
+def _rooted(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``nodes`` (distinct ``fp``, ``copies`` and others) with ``root``, the same for all that links connect."""
+    roots = reliable_checkpoint(connected_components(links(nodes, max_bits)).withColumnRenamed("node", "fp"))
+    return nodes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row with the smallest ``doc_id`` stays."""
-    groups = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` without near duplicates: of each group one row with the smallest ``doc_id`` stays.
+
+    Groups are told apart by their texts alone, so different texts under a null or repeated
+    id all stay. A row without an id stays only if its group has no other.
+    """
+    spark = docs.sparkSession
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = spark.read.parquet(write_new(rows, fresh_path(spark, "numbered-rows")))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    marked = rows.select(order.alias("at"), fingerprint("text", shingle).alias("fp"))
+    nodes = reliable_checkpoint(marked.groupBy("fp").agg(F.count("*").alias("copies"), F.min("at").alias("first")))
+    kept = _rooted(nodes, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

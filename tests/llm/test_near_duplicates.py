@@ -48,6 +48,16 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(plain_groups(values)))
 
 
+def test_one_row_of_each_group_stays_under_null_and_repeated_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(9)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(1, texts[7]), (7, texts[7]), (None, texts[7])]
+    rows += [(2, texts[8]), (2, texts[8])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept} == dict(zip(texts, [None] * 4 + [7] * 3 + [1, 2]))
+
+
 def test_a_ball_of_fingerprints_stays_connected_without_all_pairs(spark):
     centre = 0x0123456789ABCDEF
     near = [centre] + [centre ^ (1 << i) for i in range(40)] + [centre ^ (1 << i) ^ (1 << (i + 1)) for i in range(40)]
