@@ -11,6 +11,8 @@ from termweave.llm import (
     decontaminate,
     html_text,
     language,
+    lexical,
+    packing,
     quality,
     scoring,
     shards,
@@ -115,3 +117,14 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
     training = docs.filter("not held_out")
     return scoring.score_texts(docs, training, attention_lm.train(training))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in the training sequences, with a checksum of its tokens."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
