@@ -29,6 +29,8 @@ WINDOW, STRIDE, WIDTH = 32, 24, 16
 INPUTS, OUTPUTS = 512, 128
 WINDOWS_AT_ONCE, WINDOWS_A_STEP = 256, 128
 MASK = np.tri(WINDOW, dtype=np.float32)
+#: Ids of training texts whose windows are laid out together.
+IDS_AT_ONCE = 200_000
 #: Exponents are kept within this, which spares looking for the greatest of each row.
 BOUND = 60
 #: Step size of the pass over all texts.
@@ -224,8 +226,18 @@ def _summed(rows: DataFrame, of: Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return [tuple(r) for r in rows.select("ids").mapInArrow(of, "place int, value double").groupBy("place").agg(F.sum("value")).collect()]
 
 
-def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(t.as_py(), np.int32) for t in batch.column(0)]
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The texts of a task, some ``IDS_AT_ONCE`` ids at a time."""
+    texts, held = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            texts.append(np.frombuffer(text.as_py(), np.int32))
+            held += len(texts[-1])
+            if held >= IDS_AT_ONCE:
+                yield texts
+                texts, held = [], 0
+    if texts:
+        yield texts
 
 
 def _placed(places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -235,8 +247,9 @@ def _placed(places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
 def _id_counts(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[pa.RecordBatch]:
     """How often each id, and the end around texts, occurs in a task's texts."""
     counts = np.zeros(end + 1, np.int64)
-    for batch in batches:
-        counts += np.bincount(_laid_out(_texts(batch), end)[0], minlength=end + 1) if batch.num_rows else 0
+    for texts in _portions(batches):
+        counts += np.bincount(np.concatenate(texts), minlength=end + 1)
+        counts[end] += 2 * len(texts)
     found = np.flatnonzero(counts)
     yield _placed(found, counts[found].astype(float))
 
@@ -245,8 +258,8 @@ def _learned(batches: Iterator[pa.RecordBatch], first: AttentionModel) -> Iterat
     """The parameters after one pass over a task's texts, times the tokens in them; these are at place -1."""
     learner = Learner(AttentionModel({name: p.copy() for name, p in first.params.items()}, first.place, first.within))
     rng, tokens = np.random.default_rng(1), 0
-    for batch in batches:
-        ids, owner, at, scored = _laid_out(_texts(batch), first.end)
+    for texts in _portions(batches):
+        ids, owner, at, scored = _laid_out(texts, first.end)
         order = rng.permutation(len(owner))
         for i in range(0, len(order), WINDOWS_A_STEP):
             picked = order[i : i + WINDOWS_A_STEP]

@@ -20,7 +20,6 @@ import hashlib
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -29,13 +28,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.llm.worker_cache import cache_of
+
 # How texts are cut into pieces before encoding; no token spans two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # A space before a character that isn't white space always starts a piece.
 WORD_START = r" (?=\S)"
-#: Pieces whose ids a worker remembers, as many pairs of tokens and half as many words; when full, each starts anew.
-REMEMBERED = 600_000
+#: Pieces whose ids a worker remembers, and half as many words; up to twice as many are held. Pairs of tokens
+#: start anew at twice this number.
+REMEMBERED = 250_000
 
 
 class BytePairEncoder:
@@ -54,8 +56,8 @@ class BytePairEncoder:
         self.compatible: dict[tuple[str, str], bool] = {}
         self.edges: dict[int, dict[str, list[tuple[str, int]]]] = {0: {}, -1: {}}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        self.of_piece = _Remembered(self.encode_piece)
-        self.of_word = _Remembered(lambda word: self.encode_word(f" {word}"))
+        self.of_piece = _Remembered(self.encode_piece, REMEMBERED)
+        self.of_word = _Remembered(lambda word: self.encode_word(f" {word}"), REMEMBERED // 2)
 
     def merged(self, text: str, until: int = 1) -> list[str]:
         """BPE by its definition: merge the lowest-ranked neighbours while any can be and over ``until`` are left."""
@@ -90,7 +92,7 @@ class BytePairEncoder:
         pair = (before, token)
         known = self.compatible.get(pair)
         if known is None:
-            if len(self.compatible) >= REMEMBERED:
+            if len(self.compatible) >= 2 * REMEMBERED:
                 self.compatible.clear()
             rank_of, right = self.ranks.get, self._edge(token, 0)
             known = True
@@ -131,14 +133,10 @@ class BytePairEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of some text that starts and ends where pieces do."""
-        if len(self.of_piece) > REMEMBERED:
-            self.of_piece.clear()
         return b"".join(map(self.of_piece.__getitem__, self.pieces(word)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.of_word) > REMEMBERED // 2:
-            self.of_word.clear()
         first, *words = self.words(text)
         return self.encode_word(first) + b"".join(map(self.of_word.__getitem__, words))
 
@@ -148,21 +146,34 @@ class BytePairEncoder:
 
 
 class _Remembered(dict):
-    """Results of a function by argument, computed when first asked for."""
+    """Results of a function by argument, computed when first asked for.
+
+    At ``most`` results all become old; those asked for again are taken back, and the others
+    go when that happens the next time.
+    """
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[str], bytes], most: int):
         super().__init__()
-        self.function = function
+        self.function, self.most, self.older = function, most, {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self[text] = self.function(text)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.function(text)
+        self[text] = ids
         return ids
 
 
-@lru_cache(maxsize=1)
 def encoder(rank_file: bytes) -> BytePairEncoder:
     """One encoder for each worker process, kept between tasks."""
-    return BytePairEncoder(rank_file)
+    cache = cache_of("byte-level BPE")
+    if rank_file not in cache:
+        cache.clear()
+        cache[rank_file] = BytePairEncoder(rank_file)
+    return cache[rank_file]
 
 
 def read_ranks(path: str | None = None) -> bytes:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from termweave.llm.worker_cache import cache_of
 from termweave.operators.ranking import rank_all
 from termweave.sources.storage import reliable_checkpoint
 
@@ -75,9 +76,6 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def token_pieces(
     docs: DataFrame, text_col: str = "text", vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS, end: int = END
 ) -> DataFrame:
@@ -93,9 +91,10 @@ def token_pieces(
     @F.arrow_udf(f"array<{PIECE}>")
     def cut(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if path not in _encoders:
-            _encoders[path] = WordEncoder(path)
-        encoder = _encoders[path]
+        cache = cache_of("packing")
+        if path not in cache:
+            cache[path] = WordEncoder(path)
+        encoder = cache[path]
         sizes, pieces, starts, lengths, parts = [0], [], [], [], []
         for text in texts:
             ids = encoder.encode(text.as_py() or b"") + closing

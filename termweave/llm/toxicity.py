@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.sampling import sample_per_class
+from termweave.llm.worker_cache import cache_of
 
 BUCKETS = 1 << 20
 PREFIXES = range(3, 10)
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Characters that end a word: ASCII white space and punctuation.
 BREAKS = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalnum()})
 
@@ -138,6 +139,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> C
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        cache_of("toxicity")  # words are remembered with the model; only others' caches go
         return pa.array((shared.value.score(t.as_py() or "") for t in texts), pa.float64())
 
     return score(F.col(text_col))
