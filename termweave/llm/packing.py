@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ CLASSES = 64
 PATTERN_PIECES = 4
 WORD_END = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
 # Words that a worker remembers with their ids; twice as many are held at most.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 PIECE = "struct<piece:int,start:long,length:long,ids:binary>"
 
 
@@ -60,22 +60,44 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters only: nothing to normalize or to split
-            ids = [token.id for token in self.model.tokenize(word.decode())]
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _learn(self, words: list[bytes]) -> None:
+        others, letters = [], []
+        for word in words:
+            if word.isalpha():  # ASCII letters only: nothing to normalize or to split
+                self.known[word] = _packed(token.id for token in self.model.tokenize(word.decode()))
+            else:
+                (letters if word.decode().isalpha() else others).append(word)
+        if letters:
+            # Letters stay together, so one call does for all words if it finds as many.
+            coded = self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False)
+            found = [[] for _ in range(coded.word_ids[-1] + 1)]
+            for place, token in zip(coded.word_ids, coded.ids):
+                found[place].append(token)
+            if len(found) == len(letters):
+                self.known.update(zip(letters, map(_packed, found)))
+            else:
+                others += letters
+        for word in others:
+            self.known[word] = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
 
     def encode(self, text: bytes) -> bytes:
         words = WORD_END.sub(b" ", text.lower()).split()
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
+        new = []
         for word in set(words).difference(self.known):
-            self.known[word] = self.older.get(word) or self._encode_word(word)
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def token_pieces(
     docs: DataFrame, text_col: str = "text", vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS, end: int = END
 ) -> DataFrame:
