@@ -51,6 +51,14 @@ def word_counts(terms: DataFrame) -> DataFrame:
     return terms.groupBy("term", "doc_id").agg(F.count("*").alias("term_count"))
 
 
+def merge_counts(*parts: DataFrame) -> DataFrame:
+    """``term, doc_id, term_count`` of several indexes together; a document in more than one has all their terms."""
+    rows = parts[0].select("term", "doc_id", "term_count")
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select("term", "doc_id", "term_count"))
+    return rows.groupBy("term", "doc_id").agg(F.sum("term_count").cast("bigint").alias("term_count"))
+
+
 def term_frequencies(counts: DataFrame) -> DataFrame:
     """``term, doc_id, tf`` with ``tf = 1 + log10(term_count)``."""
     return counts.select("term", "doc_id", log_tf("term_count").alias("tf"))

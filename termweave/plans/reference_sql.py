@@ -413,3 +413,55 @@ SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, count(DISTINCT
 FROM w WHERE NOT coalesce(ws + INTERVAL 5 MINUTE <= seen - INTERVAL 10 MINUTE, false) GROUP BY ws"""
 
 INCREMENTAL_INDEX = f"WITH {_snapshot()} SELECT term, doc_id, term_count, tfidf FROM weights"
+
+
+def phrase_search_sql(terms: list[str]) -> str:
+    """Documents that hold ``terms`` one after another, ranked."""
+    literals = ["'" + term.replace("'", "''") + "'" for term in terms]
+    follow = " AND ".join(f"lead(term, {i}) OVER w = {term}" if i else f"term = {term}" for i, term in enumerate(literals))
+    return f"""WITH {_snapshot()},
+cut AS (SELECT doc_id, file_id, line_no, {_terms('line')} AS terms FROM doc_lines WHERE line IS NOT NULL),
+placed AS (SELECT doc_id, file_id, line_no, unnest(terms) AS term, generate_subscripts(terms, 1) AS pos FROM cut),
+starts AS (
+  SELECT doc_id, coalesce({follow}, false) AS found FROM placed WHERE term <> ''
+  WINDOW w AS (PARTITION BY file_id ORDER BY line_no, pos)),
+hits AS (SELECT doc_id, count(*) AS n_matches FROM starts WHERE found GROUP BY doc_id)
+SELECT doc_id, n_matches, (1 + log10(n_matches)) * log10(1 + n.n_docs // (SELECT count(*) FROM hits)) AS score,
+       row_number() OVER (ORDER BY n_matches DESC, doc_id) AS rank
+FROM hits CROSS JOIN n"""
+
+
+def wildcard_search_sql(query: str) -> str:
+    """Documents with terms that fit the word patterns of ``query``, ranked."""
+    literal = query.replace("'", "''")
+    like = "replace(replace(replace(replace(piece, '!', '!!'), '%', '!%'), '_', '!_'), '*', '%')"
+    return f"""WITH {_snapshot()},
+pieces AS (SELECT piece, count(*) AS times FROM (SELECT unnest({_pieces(f"'{literal}'")}) AS piece)
+           WHERE piece <> '' GROUP BY piece),
+fitting AS (SELECT term, sum(times) AS times FROM doc_freq JOIN pieces ON term LIKE {like} ESCAPE '!' GROUP BY term),
+hits AS (SELECT doc_id, sum(tfidf * times) AS score, count(*) AS n_terms FROM weights JOIN fitting USING (term)
+         GROUP BY doc_id)
+SELECT doc_id, score, n_terms, row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank FROM hits"""
+
+
+MERGED_INDEX = f"""WITH {_snapshot()},
+old AS (SELECT term, doc_id, value FROM ({LEGACY_POSTINGS}) WHERE dataset = 'wordcount'),
+merged AS (
+  SELECT term, doc_id, sum(term_count)::BIGINT AS term_count FROM (
+    SELECT term, doc_id, value::BIGINT AS term_count FROM old UNION ALL SELECT term, doc_id, term_count FROM counts)
+  GROUP BY term, doc_id),
+frequency AS (SELECT term, count(*) AS doc_freq FROM merged GROUP BY term),
+names AS (SELECT count(*) AS n_docs FROM (SELECT doc_id FROM old UNION SELECT doc_id FROM held))
+SELECT term, doc_id, term_count,
+       CASE WHEN term_count < 1 THEN 0 ELSE 1 + log10(greatest(term_count, 1)) END
+         * log10(1 + names.n_docs // doc_freq) AS tfidf
+FROM merged JOIN frequency USING (term) CROSS JOIN names"""
+
+STANDING_MATCHES = f"""WITH {_LOG_KEYS},
+asked AS (SELECT key, unnest(list_distinct(string_split(key, ' '))) AS term FROM (SELECT DISTINCT key FROM keyed WHERE key <> '')),
+sizes AS (SELECT key, count(*) AS n FROM asked GROUP BY key),
+puts AS (SELECT DISTINCT file_id, regexp_extract(path, '[^/]*$') AS doc_id FROM corpus_files WHERE op = 'put'),
+words AS (SELECT DISTINCT file_id, unnest({_terms('line')}) AS term FROM corpus_lines),
+found AS (SELECT file_id, key, count(*) AS n FROM words JOIN asked USING (term) GROUP BY file_id, key)
+SELECT file_id, key AS query_text, doc_id FROM found JOIN sizes USING (key, n) JOIN puts USING (file_id)
+WHERE left(doc_id, 1) NOT IN ('_', '.')"""

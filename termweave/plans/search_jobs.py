@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from termweave.operators import search as se
 from termweave.operators.index import Index, line_terms
+from termweave.operators.phrases import search_phrase, term_positions
 from termweave.operators.ranking import rank_all, top_k
+from termweave.operators.wildcards import rotated_terms, search_patterns
 from termweave.plans.common import (
     DEFAULT_QUERY,
     documents_index,
@@ -24,6 +26,9 @@ from termweave.sources.tables import read_table, spread
 DOCUMENTS_QUERY = "the license und"
 # Query of the search over raw web pages: markup terms.
 PAGES_QUERY = "< href </"
+# Phrase and word patterns searched when none are given.
+PHRASE = "of the"
+PATTERNS = "ka* *ung m*r the"
 
 
 def corpus_index(spark: SparkSession, tables_dir: str, idf_mode: str = "floor") -> Index:
@@ -149,3 +154,33 @@ def search_benchmark_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = se.search_keys(index, keys)
     ranked = rank_all(hits, score_order(), by=["key"])
     return keys.join(ranked, "key").select("item_id", "doc_id", "score", "rank")
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, phrase: str = PHRASE, index_path: str | None = None) -> DataFrame:
+    """``doc_id, n_matches, score, rank``: documents that hold an exact sequence of terms.
+
+    Term positions are stored first, or found at ``index_path``, and the phrase is answered from them.
+    """
+    snap = snapshot(spark, tables_dir)
+    path = index_path or fresh_path(spark, "positions")
+    if not path_exists(spark, path):
+        # Very frequent terms are split by file and position.
+        placed = term_positions(snap.lines).repartitionByRange("term", "file_id", "position")
+        write_new(placed.sortWithinPartitions("term", "file_id", "position"), path)
+    return search_phrase(spark.read.parquet(path), snap.n_docs, phrase)
+
+
+def wildcard_search(spark: SparkSession, tables_dir: str, query: str = PATTERNS, index_dir: str | None = None) -> DataFrame:
+    """``doc_id, score, n_terms, rank``: documents with terms that fit the query's word patterns.
+
+    The index and its dictionary of rotated terms are stored first, or found in ``index_dir``.
+    """
+    index_dir = index_dir or fresh_path(spark, "pattern-index")
+    if not path_exists(spark, f"{index_dir}/dictionary"):
+        weights = corpus_index(spark, tables_dir).tfidf
+        write_once(weights.repartitionByRange("term").sortWithinPartitions("term"), f"{index_dir}/tfidf")
+        rotated = rotated_terms(spark.read.parquet(f"{index_dir}/tfidf").select("term").distinct())
+        write_new(rotated.repartitionByRange("rotation", "term").sortWithinPartitions("rotation"), f"{index_dir}/dictionary")
+    index, dictionary = (spark.read.parquet(f"{index_dir}/{name}") for name in ("tfidf", "dictionary"))
+    pieces = [row.term for row in se.pieces_table(spark, query).collect()]
+    return rank_all(search_patterns(index, dictionary, pieces), score_order()).select("doc_id", "score", "n_terms", "rank")
