@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.text import query_key, query_pieces
+from termweave.sources.storage import reliable_checkpoint
 
 # Most distinct (query text, term) pieces broadcast to every task in batch search.
 BROADCAST_PIECE_ROWS = 1_000_000
@@ -73,25 +74,36 @@ def keyed_queries(queries: DataFrame, id_col: str = "query_id", text_col: str =
     return distinct.select(id_col, query_key(text_col).alias("key"))
 
 
-def key_pieces(keys: DataFrame) -> DataFrame:
-    """``key, term, times``: the pieces of each distinct key with their multiplicity."""
+def numbered_keys(keys: DataFrame) -> DataFrame:
+    """``key_no, key``: the distinct non-empty key texts, numbered.
+
+    Hits of many queries are summed and sorted by key; numbers make that much cheaper than texts.
+    """
     distinct_keys = keys.select("key").filter(F.col("key") != "").distinct()
-    pieces = distinct_keys.select("key", F.explode(F.split("key", " ")).alias("term"))
-    return pieces.groupBy("key", "term").agg(F.count("*").alias("times"))
+    return reliable_checkpoint(distinct_keys.select(F.monotonically_increasing_id().alias("key_no"), "key"))
+
+
+def key_pieces(keys: DataFrame, by: str = "key") -> DataFrame:
+    """``<by>, term, times``: the pieces of each distinct key with their multiplicity."""
+    distinct_keys = keys.select(by, F.col("key").alias("_key")).filter(F.col("_key") != "").distinct()
+    pieces = distinct_keys.select(by, F.explode(F.split("_key", " ")).alias("term"))
+    return pieces.groupBy(by, "term").agg(F.count("*").alias("times"))
 
 
 def search_keys(
-    index: DataFrame, keys: DataFrame, weight_col: str = "tfidf", broadcast_rows: int = BROADCAST_PIECE_ROWS
+    index: DataFrame, keys: DataFrame, weight_col: str = "tfidf", broadcast_rows: int = BROADCAST_PIECE_ROWS, by: str = "key"
 ) -> DataFrame:
     """``key, doc_id, score`` for every distinct non-empty key text of ``keys``.
 
+    ``by`` names a column that stands for the key in the result, such as its number.
+
     When the distinct ``(key, term)`` pieces number at most ``broadcast_rows``
     they are broadcast and the index is partitioned by document: every
     contribution to a ``(key, doc_id)`` score is then summed inside one task
     and the sum needs no further shuffle. Beyond that size the pieces are
     joined to the index by a shuffle on ``term``.
     """
-    pieces = key_pieces(keys)
+    pieces = key_pieces(keys, by)
     postings = index.select("term", "doc_id", weight_col)
     if pieces.count() <= broadcast_rows:
         # Postings that no query asks for are left out before the rest is moved.
@@ -99,7 +111,7 @@ def search_keys(
         joined = asked.repartition("doc_id").join(F.broadcast(pieces), "term", "inner")
     else:
         joined = postings.join(pieces, "term", "inner")
-    return joined.groupBy("key", "doc_id").agg(F.sum(F.col(weight_col) * F.col("times")).alias("score"))
+    return joined.groupBy(by, "doc_id").agg(F.sum(F.col(weight_col) * F.col("times")).alias("score"))
 
 
 def batch_search(
