@@ -465,3 +465,10 @@ words AS (SELECT DISTINCT file_id, unnest({_terms('line')}) AS term FROM corpus_
 found AS (SELECT file_id, key, count(*) AS n FROM words JOIN asked USING (term) GROUP BY file_id, key)
 SELECT file_id, key AS query_text, doc_id FROM found JOIN sizes USING (key, n) JOIN puts USING (file_id)
 WHERE left(doc_id, 1) NOT IN ('_', '.')"""
+
+SIMILAR_DOCUMENTS = f"""WITH {_snapshot()},
+scaled AS (SELECT term, doc_id, tfidf / sqrt(sum(tfidf * tfidf) OVER (PARTITION BY doc_id)) AS part FROM weights),
+pairs AS (SELECT a.doc_id, b.doc_id AS similar_doc_id, sum(a.part * b.part) AS similarity
+          FROM scaled a JOIN scaled b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(similarity, 6) DESC, similar_doc_id) AS rank
+               FROM pairs) WHERE rank <= 10"""

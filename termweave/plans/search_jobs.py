@@ -9,6 +9,7 @@ from termweave.operators import search as se
 from termweave.operators.index import Index, line_terms
 from termweave.operators.phrases import search_phrase, term_positions
 from termweave.operators.ranking import rank_all, top_k
+from termweave.operators.similar import similar_documents as most_similar
 from termweave.operators.wildcards import rotated_terms, search_patterns
 from termweave.plans.common import (
     DEFAULT_QUERY,
@@ -184,3 +185,8 @@ def wildcard_search(spark: SparkSession, tables_dir: str, query: str = PATTERNS,
     index, dictionary = (spark.read.parquet(f"{index_dir}/{name}") for name in ("tfidf", "dictionary"))
     pieces = [row.term for row in se.pieces_table(spark, query).collect()]
     return rank_all(search_patterns(index, dictionary, pieces), score_order()).select("doc_id", "score", "n_terms", "rank")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``doc_id, similar_doc_id, similarity, rank``: the ``k`` documents most like each current document."""
+    return most_similar(corpus_index(spark, tables_dir).tfidf, k)
