@@ -90,12 +90,8 @@ def key_pieces(keys: DataFrame, by: str = "key") -> DataFrame:
     return pieces.groupBy(by, "term").agg(F.count("*").alias("times"))
 
 
-def search_keys(
-    index: DataFrame, keys: DataFrame, weight_col: str = "tfidf", broadcast_rows: int = BROADCAST_PIECE_ROWS, by: str = "key"
-) -> DataFrame:
-    """``key, doc_id, score`` for every distinct non-empty key text of ``keys``.
-
-    ``by`` names a column that stands for the key in the result, such as its number.
+def key_matches(index: DataFrame, keys: DataFrame, broadcast_rows: int = BROADCAST_PIECE_ROWS, by: str = "key") -> DataFrame:
+    """The postings that each distinct non-empty key text of ``keys`` matches, with ``<by>`` and ``times``.
 
     When the distinct ``(key, term)`` pieces number at most ``broadcast_rows``
     they are broadcast and the index is partitioned by document: every
@@ -104,13 +100,21 @@ def search_keys(
     joined to the index by a shuffle on ``term``.
     """
     pieces = key_pieces(keys, by)
-    postings = index.select("term", "doc_id", weight_col)
     if pieces.count() <= broadcast_rows:
         # Postings that no query asks for are left out before the rest is moved.
-        asked = postings.join(F.broadcast(pieces.select("term").distinct()), "term", "left_semi")
-        joined = asked.repartition("doc_id").join(F.broadcast(pieces), "term", "inner")
-    else:
-        joined = postings.join(pieces, "term", "inner")
+        asked = index.join(F.broadcast(pieces.select("term").distinct()), "term", "left_semi")
+        return asked.repartition("doc_id").join(F.broadcast(pieces), "term", "inner")
+    return index.join(pieces, "term", "inner")
+
+
+def search_keys(
+    index: DataFrame, keys: DataFrame, weight_col: str = "tfidf", broadcast_rows: int = BROADCAST_PIECE_ROWS, by: str = "key"
+) -> DataFrame:
+    """``key, doc_id, score`` for every distinct non-empty key text of ``keys``.
+
+    ``by`` names a column that stands for the key in the result, such as its number.
+    """
+    joined = key_matches(index.select("term", "doc_id", weight_col), keys, broadcast_rows, by)
     return joined.groupBy(by, "doc_id").agg(F.sum(F.col(weight_col) * F.col("times")).alias("score"))
 
 

@@ -472,3 +472,15 @@ pairs AS (SELECT a.doc_id, b.doc_id AS similar_doc_id, sum(a.part * b.part) AS s
           FROM scaled a JOIN scaled b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id)
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(similarity, 6) DESC, similar_doc_id) AS rank
                FROM pairs) WHERE rank <= 10"""
+
+RANKING_CHANGES = f"""WITH {_snapshot()}, {_LOG_KEYS},
+keys AS (SELECT DISTINCT key FROM keyed WHERE key <> ''),
+pieces AS (SELECT key, unnest(string_split(key, ' ')) AS term FROM keys),
+scores AS (SELECT key, doc_id, round(sum(tfidf), 6) AS a, round(sum(tfidf_real), 6) AS b
+           FROM pieces JOIN weights USING (term) GROUP BY key, doc_id),
+pairs AS (SELECT key, sign(x.a - y.a) AS a, sign(x.b - y.b) AS b FROM scores x JOIN scores y USING (key) WHERE x.doc_id < y.doc_id),
+compared AS (SELECT key, count(*) FILTER (a * b < 0) AS n_swapped, sum(a * b) AS balance, sum(a * a) AS in_a, sum(b * b) AS in_b
+             FROM pairs GROUP BY key),
+hits AS (SELECT key, count(*) AS n_hits FROM scores GROUP BY key)
+SELECT key, coalesce(n_hits, 0), coalesce(n_swapped, 0), CASE WHEN in_a * in_b > 0 THEN balance / sqrt(in_a * in_b) END
+FROM keys LEFT JOIN hits USING (key) LEFT JOIN compared USING (key)"""
