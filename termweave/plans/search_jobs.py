@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import search as se
+from termweave.operators.clusters import cluster_documents
 from termweave.operators.index import Index, line_terms
 from termweave.operators.phrases import search_phrase, term_positions
 from termweave.operators.ranking import rank_all, top_k
@@ -190,3 +191,8 @@ def wildcard_search(spark: SparkSession, tables_dir: str, query: str = PATTERNS,
 def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """``doc_id, similar_doc_id, similarity, rank``: the ``k`` documents most like each current document."""
     return most_similar(corpus_index(spark, tables_dir).tfidf, k)
+
+
+def document_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """``doc_id, cluster, similarity``: the shared documents table in ``k`` groups by the terms they use."""
+    return cluster_documents(documents_index(spark, tables_dir).tfidf, k)
