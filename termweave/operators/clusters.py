@@ -17,9 +17,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.functions.weights import log_tf
+from termweave.operators.index import document_frequencies, inverse_document_frequencies, term_frequencies, weigh
 from termweave.operators.ranking import top_k
 from termweave.sources.storage import reliable_checkpoint
 
@@ -81,56 +83,61 @@ def starting_centres(sample: Vectors, k: int, n_terms: int, starts: int = STARTS
     return best
 
 
-def document_vectors(weights: DataFrame, terms: int) -> tuple[DataFrame, int]:
-    """``doc_id, terms, values, rare`` of every document with a term, and how many terms are numbered.
+def document_vectors(counts: DataFrame, n_docs: Column, terms: int) -> tuple[DataFrame, DataFrame, int]:
+    """Vectors over the numbered frequent terms, weights of all other terms, and how many terms are numbered.
 
-    ``rare`` lists the terms without a number, with their values.
+    Vectors are ``doc_id, terms, values, length`` for every document with a term, other weights
+    ``doc_id, term, tfidf``. Only postings of rare terms are shuffled to find their IDF.
     """
-    frequent = top_k(weights.groupBy("term").agg(F.count("*").alias("n")), terms, [F.col("n").desc(), F.col("term").asc()])
-    frequent = reliable_checkpoint(frequent.select("term", (F.col("rank") - 1).cast("int").alias("term_no")))
-    numbered = F.col("term_no").isNotNull()
-    grouped = weights.join(F.broadcast(frequent), "term", "left").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.when(numbered, F.struct("term_no", "tfidf")))).alias("entries"),
-        F.collect_list(F.when(~numbered, F.struct("term", "tfidf"))).alias("others"),
-        F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"),
-    )
-    vectors = grouped.select(
+    idf = reliable_checkpoint(inverse_document_frequencies(document_frequencies(counts), n_docs))
+    frequent = top_k(idf, terms, [F.col("doc_freq").desc(), F.col("term").asc()])
+    frequent = reliable_checkpoint(frequent.select("term", (F.col("rank") - 1).cast("int").alias("term_no"), "idf"))
+    rare = counts.join(F.broadcast(frequent), "term", "left_anti")
+    rare = reliable_checkpoint(weigh(term_frequencies(rare), idf).select("doc_id", "term", "tfidf"))
+    weight = (log_tf("term_count") * F.col("idf")).alias("tfidf")
+    numbered = counts.join(F.broadcast(frequent), "term").select("doc_id", "term_no", weight)
+    square = F.sum(F.col("tfidf") * F.col("tfidf"))
+    entries = F.sort_array(F.collect_list(F.struct("term_no", "tfidf")))
+    grouped = numbered.groupBy("doc_id").agg(entries.alias("entries"), square.alias("square"))
+    joined = grouped.join(rare.groupBy("doc_id").agg(square.alias("rare_square")), "doc_id", "full")
+    length = F.sqrt(F.coalesce("square", F.lit(0.0)) + F.coalesce("rare_square", F.lit(0.0)))
+    vectors = joined.select(
         "doc_id",
-        F.col("entries.term_no").alias("terms"),
-        F.transform("entries.tfidf", lambda value: value / F.col("length")).alias("values"),
-        F.transform("others", lambda o: F.struct(o.term.alias("term"), (o.tfidf / F.col("length")).alias("value"))).alias("rare"),
+        F.coalesce("entries.term_no", F.array().cast("array<int>")).alias("terms"),
+        F.coalesce(F.transform("entries.tfidf", lambda value: value / length), F.array().cast("array<double>")).alias("values"),
+        length.alias("length"),
     )
-    return reliable_checkpoint(vectors), frequent.count()
+    return reliable_checkpoint(vectors), rare, frequent.count()
 
 
-def with_rare_terms(grouping: DataFrame, vectors: DataFrame, square: np.ndarray) -> DataFrame:
-    """``doc_id, cluster, similarity`` of ``doc_id, cluster, product``.
+def with_rare_terms(grouping: DataFrame, rare: DataFrame, square: np.ndarray) -> DataFrame:
+    """``doc_id, cluster, similarity`` of ``doc_id, cluster, product, length``.
 
     ``product`` is a document's product with the sum of its cluster over frequent terms, and
     ``square`` the squared length of each of those sums. Both are completed by the rare terms.
     """
-    rare = vectors.select("doc_id", F.inline("rare")).join(grouping.select("doc_id", "cluster"), "doc_id")
-    sums = reliable_checkpoint(rare.groupBy("cluster", "term").agg(F.sum("value").alias("total")))
+    placed = rare.join(grouping, "doc_id").select("doc_id", "cluster", "term", (F.col("tfidf") / F.col("length")).alias("value"))
+    sums = reliable_checkpoint(placed.groupBy("cluster", "term").agg(F.sum("value").alias("total")))
     for row in sums.groupBy("cluster").agg(F.sum(F.col("total") * F.col("total")).alias("square")).collect():
         square[row.cluster] += row.square
-    added = rare.join(sums, ["cluster", "term"]).groupBy("doc_id").agg(F.sum(F.col("value") * F.col("total")).alias("added"))
-    length = F.array(*(F.lit(float(value)) for value in np.sqrt(square)))[F.col("cluster")]
-    similarity = (F.col("product") + F.coalesce("added", F.lit(0.0))) / length
+    added = placed.join(sums, ["cluster", "term"]).groupBy("doc_id").agg(F.sum(F.col("value") * F.col("total")).alias("added"))
+    whole = F.array(*(F.lit(float(value)) for value in np.sqrt(square)))[F.col("cluster")]
+    similarity = (F.col("product") + F.coalesce("added", F.lit(0.0))) / whole
     return grouping.join(added, "doc_id", "left").select("doc_id", "cluster", similarity.alias("similarity"))
 
 
 def cluster_documents(
-    weights: DataFrame, k: int = 8, terms: int = 32_768, sample: int = 1_000, moving: float = 0.02
+    counts: DataFrame, n_docs: Column, k: int = 8, terms: int = 16_384, sample: int = 1_000, moving: float = 0.02
 ) -> DataFrame:
     """``doc_id, cluster, similarity``: the cluster of every document and its similarity to the cluster's centre.
 
-    ``weights`` holds ``term, doc_id, tfidf``, one row for each term of a document. Documents
-    without terms have no rows; an empty index gives an empty result. Documents with equal weights
+    ``counts`` holds ``term, doc_id, term_count``, one row for each term of a document; it is read three
+    times and best partitioned by document. Documents without terms have no rows; an empty index gives an empty result. Documents with equal weights
     share a cluster, so fewer than ``k`` different documents leave clusters empty.
     """
-    vectors, n_terms = document_vectors(weights, terms)
+    vectors, rare, n_terms = document_vectors(counts, n_docs, terms)
     shape = (k, n_terms)
-    id_type = weights.schema["doc_id"].dataType.simpleString()
+    id_type = counts.schema["doc_id"].dataType.simpleString()
     plain = vectors.select("doc_id", "terms", "values")
     if not n_terms:
         return plain.select("doc_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
@@ -168,7 +175,7 @@ def cluster_documents(
             batch = Vectors(rows)
             cluster = batch.similarities(before).argmax(axis=1)
             product = np.bincount(batch.row, batch.values * sums[cluster[batch.row], batch.terms], batch.n)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "cluster": cluster, "product": product})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "cluster": cluster, "product": product, "length": rows["length"]})
 
-    grouping = reliable_checkpoint(plain.mapInPandas(assigned, f"doc_id {id_type}, cluster int, product double"))
-    return with_rare_terms(grouping, vectors, (sums * sums).sum(axis=1))
+    schema = f"doc_id {id_type}, cluster int, product double, length double"
+    return with_rare_terms(reliable_checkpoint(vectors.mapInPandas(assigned, schema)), rare, (sums * sums).sum(axis=1))

@@ -195,4 +195,7 @@ def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 def document_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """``doc_id, cluster, similarity``: the shared documents table in ``k`` groups by the terms they use."""
-    return cluster_documents(documents_index(spark, tables_dir).tfidf, k)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    # Texts are moved once, so that the terms of a document are counted and collected where it is.
+    index = Index.of_documents(docs, tokenize_from=docs.repartition("doc_id"))
+    return cluster_documents(index.counts, index.n_docs, k)

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from termweave.operators.clusters import cluster_documents
 from termweave.plans.common import documents_index
+from termweave.plans.search_jobs import document_clusters
 
-SCHEMA = "term string, doc_id long, tfidf double"
+SCHEMA = "term string, doc_id long, term_count long"
 
 
 def test_planted_subjects_are_recovered(spark):
@@ -15,9 +17,9 @@ def test_planted_subjects_are_recovered(spark):
     rows = []
     for doc in range(240):
         subject = doc % 4
-        rows += [(f"s{subject}-{t}", doc, 1.0) for t in rng.sample(range(20), 8)]
-        rows += [(f"common{t}", doc, 0.3) for t in rng.sample(range(10), 5)]
-    found = {r.doc_id: r.cluster for r in cluster_documents(spark.createDataFrame(rows, SCHEMA), 4, sample=80).collect()}
+        rows += [(f"s{subject}-{t}", doc, 1) for t in rng.sample(range(20), 8)]
+        rows += [(f"common{t}", doc, 1) for t in rng.sample(range(10), 5)]
+    found = {r.doc_id: r.cluster for r in cluster_documents(spark.createDataFrame(rows, SCHEMA), F.lit(240), 4, sample=80).collect()}
     assert len(found) == 240
     assert len({(doc % 4, cluster) for doc, cluster in found.items()}) == 4 == len(set(found.values()))
 
@@ -25,7 +27,7 @@ def test_planted_subjects_are_recovered(spark):
 def test_documents_lie_with_their_nearest_centre(spark, sf001):
     k = 8
     weights = documents_index(spark, sf001).tfidf.toPandas()
-    got = cluster_documents(documents_index(spark, sf001).tfidf, k).toPandas().set_index("doc_id").sort_index()
+    got = document_clusters(spark, sf001, k).toPandas().set_index("doc_id").sort_index()
     docs, row = np.unique(weights["doc_id"], return_inverse=True)
     terms, column = np.unique(weights["term"], return_inverse=True)
     table = np.zeros((len(docs), len(terms)), dtype=np.float32)
@@ -55,7 +57,7 @@ def test_documents_lie_with_their_nearest_centre(spark, sf001):
 
 
 def test_few_or_no_documents(spark):
-    rows = [("a", 1, 1.0), ("b", 1, 2.0), ("a", 2, 1.0), ("b", 2, 2.0), ("c", 3, 1.0)]
-    found = {r.doc_id: (r.cluster, round(r.similarity, 6)) for r in cluster_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    rows = [("a", 1, 1), ("b", 1, 2), ("a", 2, 1), ("b", 2, 2), ("c", 3, 1)]
+    found = {r.doc_id: (r.cluster, round(r.similarity, 6)) for r in cluster_documents(spark.createDataFrame(rows, SCHEMA), F.lit(3)).collect()}
     assert found[1] == found[2] != found[3] and {s for _, s in found.values()} == {1.0}
-    assert cluster_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert cluster_documents(spark.createDataFrame([], SCHEMA), F.lit(0)).count() == 0
