@@ -119,7 +119,7 @@ def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_lower_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index with document names folded to lower case before counting."""
-    return snapshot_index(snapshot(spark, tables_dir, id_mode="lower")).tfidf
+    return snapshot_index(snapshot(spark, tables_dir, id_mode="lower")).stored().tfidf
 
 
 def index_ids_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
