@@ -124,7 +124,7 @@ def index_lower_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_ids_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index with the full path as document id."""
-    return snapshot_index(snapshot(spark, tables_dir, id_mode="path")).tfidf
+    return snapshot_index(snapshot(spark, tables_dir, id_mode="path")).stored().tfidf
 
 
 def union_word_counts(spark: SparkSession, tables_dir: str, collections: list[str]) -> DataFrame:
