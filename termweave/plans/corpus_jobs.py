@@ -87,7 +87,7 @@ def tfidf_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_real_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index with real (untruncated) division inside the IDF."""
-    return snapshot_index(snapshot(spark, tables_dir), idf_mode="real").tfidf
+    return snapshot_index(snapshot(spark, tables_dir), idf_mode="real").stored().tfidf
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

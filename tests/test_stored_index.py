@@ -27,7 +27,7 @@ def weights(df):
     return sorted((*r[:-1], round(r[-1], 9)) for r in df.collect())
 
 
-@pytest.mark.parametrize("job", [corpus_jobs.index_lower_ids, corpus_jobs.index_ids_from_path])
+@pytest.mark.parametrize("job", [corpus_jobs.index_lower_ids, corpus_jobs.index_ids_from_path, corpus_jobs.tfidf_real_idf])
 def test_whole_index_jobs_weigh_stored_counts(spark, tables, job):
     assert not [f for f in job(spark, tables).inputFiles() if "corpus_lines" in f]
 
