@@ -153,11 +153,14 @@ def collection_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = snap.lines.join(held.select("file_id", "collection"), "file_id", "inner")
     terms = lines.select("collection", "doc_id", F.explode(ix.terms_of("line")).alias("term"))
     counts = terms.groupBy("collection", "term", "doc_id").agg(F.count("*").alias("term_count"))
+    counts = spark.read.parquet(write_new(counts, fresh_path(spark, "collection-counts")))
     doc_freq = counts.groupBy("collection", "term").agg(F.count("*").alias("doc_freq"))
+    frequent = F.col("doc_freq") * ix.FREQUENT_ONE_IN >= n_docs.select(F.sum("n_docs")).scalar()
     idf = doc_freq.join(n_docs, "collection").select(
-        "collection", "term", ix.idf_expr("n_docs", "doc_freq").alias("idf")
+        "collection", "term", ix.idf_expr("n_docs", "doc_freq").alias("idf"), frequent.alias("frequent")
     )
-    weighted = counts.join(idf, ["collection", "term"])
+    idf = spark.read.parquet(write_new(idf, fresh_path(spark, "collection-idf")))
+    weighted = ix.with_stored_idf(counts, idf, F.col("frequent"), on=("collection", "term"))
     return weighted.select(
         "collection", "term", "doc_id", (ix.log_tf("term_count") * F.col("idf")).alias("tfidf")
     )
