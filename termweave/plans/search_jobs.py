@@ -102,7 +102,7 @@ def saved_index_search(spark: SparkSession, tables_dir: str, query: str = DEFAUL
     filter of a search skips whole files and row groups by their statistics.
     """
     path = fresh_path(spark, "saved-index")
-    index = corpus_index(spark, tables_dir).tfidf
+    index = corpus_index(spark, tables_dir).stored().tfidf
     write_new(index.repartitionByRange("term").sortWithinPartitions("term"), path)
     return se.search(spark.read.parquet(path), spark, query)
 
