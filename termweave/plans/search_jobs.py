@@ -179,7 +179,7 @@ def wildcard_search(spark: SparkSession, tables_dir: str, query: str = PATTERNS,
     """
     index_dir = index_dir or fresh_path(spark, "pattern-index")
     if not path_exists(spark, f"{index_dir}/dictionary"):
-        weights = corpus_index(spark, tables_dir).tfidf
+        weights = corpus_index(spark, tables_dir).stored().tfidf
         write_once(weights.repartitionByRange("term").sortWithinPartitions("term"), f"{index_dir}/tfidf")
         rotated = rotated_terms(spark.read.parquet(f"{index_dir}/tfidf").select("term").distinct())
         write_new(rotated.repartitionByRange("rotation", "term").sortWithinPartitions("rotation"), f"{index_dir}/dictionary")
