@@ -39,7 +39,7 @@ def merge_with_old_index(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """Merge the stored counts of an old index, whose texts are gone, with those of the current corpus.
 
     Under ``out_dir`` it writes ``counts`` (the current corpus), ``quarantine`` (malformed old
-    lines) and last ``merged`` with ``term, doc_id, term_count, tfidf``; it returns the path of that one.
+    lines), ``merged-counts`` and ``idf`` of both together, and last ``merged`` with ``term, doc_id, term_count, tfidf``; it returns the path of that one.
     A run that was stopped goes on from what it finds there.
     """
     merged_path = f"{out_dir}/merged"
@@ -50,11 +50,13 @@ def merge_with_old_index(spark: SparkSession, tables_dir: str, out_dir: str) ->
     write_once(malformed.filter("dataset = 'wordcount'"), f"{out_dir}/quarantine")
     old = rows.filter("dataset = 'wordcount'").select("term", "doc_id", F.col("value").cast("bigint").alias("term_count"))
     counts = ix.merge_counts(old, spark.read.parquet(f"{out_dir}/counts"))
+    counts = spark.read.parquet(write_once(counts, f"{out_dir}/merged-counts"))
     names = old.select("doc_id").union(snapshot(spark, tables_dir).documents).distinct()
     n_docs = names.select(F.count("*")).scalar()
     # An old count can be zero; its posting still makes the document one that has the term.
     doc_freq = counts.groupBy("term").agg(F.count("term_count").alias("doc_freq"))
-    weighed = ix.with_idf(counts, ix.inverse_document_frequencies(doc_freq, n_docs))
+    idf = write_once(ix.inverse_document_frequencies(doc_freq, n_docs), f"{out_dir}/idf")
+    weighed = ix.with_stored_idf(counts, spark.read.parquet(idf))
     return write_new(
         weighed.select("term", "doc_id", "term_count", (log_tf("term_count") * F.col("idf")).alias("tfidf")), merged_path
     )
