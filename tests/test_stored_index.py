@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from termweave.operators import index as ix
-from termweave.plans import corpus_jobs, version_jobs
+from termweave.plans import corpus_jobs, log_jobs, version_jobs
 from termweave.sources import manifest
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
@@ -27,7 +27,7 @@ def weights(df):
     return sorted((*r[:-1], round(r[-1], 9)) for r in df.collect())
 
 
-@pytest.mark.parametrize("job", [corpus_jobs.index_lower_ids, corpus_jobs.index_ids_from_path, corpus_jobs.tfidf_real_idf, version_jobs.index_diff])
+@pytest.mark.parametrize("job", [corpus_jobs.index_lower_ids, corpus_jobs.index_ids_from_path, corpus_jobs.tfidf_real_idf, version_jobs.index_diff, log_jobs.doc_keywords])
 def test_whole_index_jobs_weigh_stored_counts(spark, tables, job):
     assert not [f for f in job(spark, tables).inputFiles() if "corpus_lines" in f]
 
