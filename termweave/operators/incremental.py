@@ -25,9 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.text import base_name, is_hidden_name
+from termweave.functions.text import base_name, is_hidden_name, terms_of
 from termweave.functions.weights import idf_floor, log_tf
-from termweave.operators.index import doc_terms, word_counts
+from termweave.operators.index import merge_counts, with_stored_idf
+from termweave.sources.manifest import held_portions
 
 VERSION_COLUMNS = ["path", "file_id", "op", "modified_at"]
 
@@ -48,7 +49,7 @@ class IndexState:
     def tfidf(self) -> DataFrame:
         """``term, doc_id, term_count, tfidf`` derived from the stored counts."""
         idf = self.doc_freq.select("term", idf_floor(self.n_docs(), F.col("doc_freq")).alias("idf"))
-        joined = self.counts.join(idf, "term", "inner")
+        joined = with_stored_idf(self.counts, idf)
         return joined.select("term", "doc_id", "term_count", (log_tf("term_count") * F.col("idf")).alias("tfidf"))
 
 
@@ -65,11 +66,16 @@ def decide(events: DataFrame) -> DataFrame:
     return best.select("path", "e.file_id", "e.op", "e.modified_at")
 
 
-def counts_for(docs: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
-    """Word counts of the given documents from the lines of their held versions."""
+def partial_counts(docs: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
+    """``term, doc_id, term_count`` of the given documents from the lines of their held versions.
+
+    Terms are counted where the lines of a file are. A document of several files, or of a very
+    long one, has several rows for a term, to be added up.
+    """
     files = held.join(docs, "doc_id", "left_semi").select("file_id", "doc_id")
-    doc_lines = lines.join(files, "file_id", "inner").dropDuplicates(["file_id", "line_no"])
-    return word_counts(doc_terms(doc_lines, "doc_id", "line"))
+    found = held_portions(lines, files).select("file_id", "_portion", "doc_id", F.explode(terms_of("line")).alias("term"))
+    counted = found.groupBy("file_id", "_portion", "doc_id", "term").agg(F.count("*").alias("term_count"))
+    return counted.select("term", "doc_id", "term_count")
 
 
 def empty_state(spark) -> IndexState:
@@ -100,30 +106,24 @@ def affected_documents(before: DataFrame, after: DataFrame, touched_files: DataF
     return affected.select("doc_id").distinct()
 
 
-def merge_counts(
-    counts: DataFrame, doc_freq: DataFrame, affected: DataFrame, held: DataFrame, lines: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The next ``counts`` and ``doc_freq`` when ``affected`` documents are counted anew.
+def next_doc_freq(doc_freq: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``term, doc_freq`` once the counts ``before`` have become those in ``after``.
 
-    ``counts`` may be any part of the stored counts that holds all of the affected documents.
+    Both may be any part of the index that holds all postings which differ.
     """
-    new_postings = counts_for(affected, held, lines)
-    delta = (
-        new_postings.select("term", F.lit(1).alias("d"))
-        .unionByName(counts.join(affected, "doc_id", "left_semi").select("term", F.lit(-1).alias("d")))
-        .groupBy("term")
-        .agg(F.sum("d").alias("d"))
-    )
-    next_doc_freq = (
+    signed = before.select("term", F.lit(-1).alias("d")).unionByName(after.select("term", F.lit(1).alias("d")))
+    delta = signed.groupBy("term").agg(F.sum("d").alias("d"))
+    return (
         doc_freq.join(delta, "term", "full")
         .select("term", (F.coalesce("doc_freq", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("doc_freq"))
         .filter(F.col("doc_freq") > 0)
     )
-    return counts.join(affected, "doc_id", "left_anti").unionByName(new_postings), next_doc_freq
 
 
 def merge(state: IndexState, new_events: DataFrame, lines: DataFrame, touched_files: DataFrame | None = None) -> IndexState:
     """Next state after ``new_events``; ``lines`` are all lines known so far."""
     versions = next_versions(state.versions, new_events)
     affected = affected_documents(state.versions, versions, touched_files)
-    return IndexState(versions, *merge_counts(state.counts, state.doc_freq, affected, held_of(versions), lines))
+    counted = merge_counts(partial_counts(affected, held_of(versions), lines))
+    counts = state.counts.join(affected, "doc_id", "left_anti").unionByName(counted)
+    return IndexState(versions, counts, next_doc_freq(state.doc_freq, state.counts, counts))

@@ -29,8 +29,9 @@ from termweave.operators.incremental import (
     affected_documents,
     empty_state,
     held_of,
-    merge_counts,
+    next_doc_freq,
     next_versions,
+    partial_counts,
 )
 from termweave.sources.storage import path_exists, reliable_checkpoint, write_new
 
@@ -90,10 +91,15 @@ class IndexStore:
         changed = {row.bucket for row in affected.select(bucket_of().alias("bucket")).distinct().collect()}
         buckets = dict(last.buckets) if last else {}
         stored = self._counts(path for bucket, path in buckets.items() if bucket in changed)
-        counts, doc_freq = merge_counts(stored, before.doc_freq, affected, held_of(versions), lines)
-        dealt = counts.withColumn("bucket", bucket_of()).repartition("bucket", F.pmod(F.xxhash64("term"), F.lit(TASKS_PER_BUCKET)))
-        write_new(dealt, f"{folder}/counts", partition_by=["bucket"])
-        write_new(doc_freq, f"{folder}/doc_freq")
+        # New counts are moved once, to the task that adds them up and writes them into their bucket.
+        place = ["bucket", "_slice"]
+        slices = F.pmod(F.xxhash64("term"), F.lit(TASKS_PER_BUCKET)).alias("_slice")
+        parts = partial_counts(affected, held_of(versions), lines).select("*", bucket_of().alias("bucket"), slices).repartition(*place)
+        counted = parts.groupBy(*place, "term", "doc_id").agg(F.sum("term_count").alias("term_count")).drop("_slice")
+        kept = stored.join(affected, "doc_id", "left_anti").withColumn("bucket", bucket_of())
+        write_new(kept.unionByName(counted), f"{folder}/counts", partition_by=["bucket"])
+        # Document frequencies follow from the stored counts, so that the text is read once.
+        write_new(next_doc_freq(before.doc_freq, stored, self._counts([f"{folder}/counts"])), f"{folder}/doc_freq")
         written = {bucket: f"{folder}/counts/bucket={bucket}" for bucket in changed}
         buckets = {b: path for b, path in (buckets | written).items() if b not in changed or path_exists(self.spark, path)}
         marker = self.spark.createDataFrame([(batch, folder, buckets)], COMMIT_SCHEMA)

@@ -92,6 +92,25 @@ def test_small_batch_leaves_other_documents_untouched(spark, scratch):
     assert got == batch_index(spark, spark.createDataFrame(files + later, FILES_SCHEMA), lines)
 
 
+def watched(rows):
+    """The rows, and an accumulator that counts how often their ``line`` is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(line):
+        reads.add(1)
+        return line
+
+    return rows.withColumn("line", read.asNondeterministic()("line")), reads
+
+
+def test_a_batch_reads_each_line_once(spark, scratch):
+    files = spark.createDataFrame(EVENTS, FILES_SCHEMA).select("path", "file_id", "op", "modified_at")
+    lines, reads = watched(spark.createDataFrame(LINES, LINES_SCHEMA))
+    IndexStore(spark, f"{scratch}/store").apply(0, files, lines)
+    assert reads.value == len(LINES)
+
+
 def _land(spark, folder, name, rows, schema, part):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/staging-{name}-{part}")
     src = f"{folder}/staging-{name}-{part}"
