@@ -4,7 +4,7 @@ Both ingest tables are read as streams and unioned into one stream of
 ``kind``-tagged rows, so each micro-batch sees the events and lines that
 arrived together. A batch
 
-1. appends its distinct new lines to a lines table (partitioned by batch);
+1. appends its new lines, as delivered, to a lines table (partitioned by batch);
 2. notes which files the manifest has listed, and quarantines lines of others (they
    stay in the lines table and are used once their event arrives, which also
    releases them from quarantine);
@@ -64,12 +64,13 @@ def maintain(root: str):
         if path_exists(spark, lines_path):
             known = spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path).filter(F.col("batch") != batch_id)
             new_lines = new_lines.join(known.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
-        new_lines = new_lines.dropDuplicates(["file_id", "line_no"])
         _write_batch(new_lines, lines_path, batch_id)
         _write_batch(events.select("file_id").distinct(), f"{root}/listed", batch_id)
-        all_lines = spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path).drop("batch")
+        stored = spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path)
+        all_lines, new_lines = stored.drop("batch"), stored.filter(F.col("batch") == batch_id).drop("batch")
         listed = spark.read.schema(LISTED_SCHEMA).parquet(f"{root}/listed")
-        _write_batch(new_lines.join(listed, "file_id", "left_anti"), f"{root}/quarantine", batch_id)
+        orphans = new_lines.join(listed, "file_id", "left_anti").dropDuplicates(["file_id", "line_no"])
+        _write_batch(orphans, f"{root}/quarantine", batch_id)
         touched = new_lines.select("file_id").distinct()
         store.apply(batch_id, events, all_lines, touched)
 

@@ -153,6 +153,15 @@ def test_streaming_index_maintenance_equals_rebuild(spark, scratch):
     assert [(r.file_id, r.line) for r in held_back] == [(99, "orphan line")]
 
 
+def test_an_arriving_line_is_read_once_and_quarantined_once(spark, scratch):
+    lines = spark.createDataFrame([*LINES, LINES[-1]], LINES_SCHEMA).withColumn("kind", F.lit("line"))
+    events = spark.createDataFrame(EVENTS, FILES_SCHEMA).select("path", "file_id", "op", "modified_at").withColumn("kind", F.lit("event"))
+    batch, reads = watched(lines.unionByName(events, allowMissingColumns=True))
+    index_maintenance.maintain(scratch)(batch.filter("kind is not null"), 0)
+    assert reads.value <= len(LINES) + 1 + len(EVENTS)
+    assert [r.line for r in index_maintenance.quarantined_lines(spark, scratch).collect()] == ["orphan line"]
+
+
 def brute_volume(rows):
     seen, best, out = set(), None, {}
     for qid, sid, sub, rec in sorted(rows, key=lambda r: (r[3], r[0])):
