@@ -23,7 +23,7 @@ from termweave.plans.common import (
 from termweave.plans.corpus_jobs import build_tfidf_index
 from termweave.functions.text import query_pieces
 from termweave.sources.storage import fresh_path, path_exists, refuse_existing, write_new, write_once
-from termweave.sources.tables import read_table, spread
+from termweave.sources.tables import dealt_by, read_table, spread
 
 # Query of the flagship search over the shared documents table.
 DOCUMENTS_QUERY = "the license und"
@@ -199,5 +199,5 @@ def document_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataF
     """``doc_id, cluster, similarity``: the shared documents table in ``k`` groups by the terms they use."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     # Texts are moved once, so that the terms of a document are counted and collected where it is.
-    index = Index.of_documents(docs, tokenize_from=docs.repartition("doc_id"))
+    index = Index.of_documents(docs, tokenize_from=dealt_by(docs, "doc_id"))
     return cluster_documents(index.counts, index.n_docs, k)

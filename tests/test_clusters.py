@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termweave.operators.clusters import cluster_documents
 from termweave.plans.common import documents_index
 from termweave.plans.search_jobs import document_clusters
+from termweave.sources.tables import dealt_by
 
 SCHEMA = "term string, doc_id long, term_count long"
 
@@ -56,6 +57,11 @@ def test_documents_lie_with_their_nearest_centre(spark, sf001):
     assert own.mean() >= 0.9 * best
 
 
+def test_pieces_grow_in_number_with_the_input(spark):
+    sizes = [dealt_by(spark.range(1000).repartition(n), "id").rdd.getNumPartitions() for n in (2, 6)]
+    assert sizes == [16, 48]
+
+
 def test_few_or_no_documents(spark):
     rows = [("a", 1, 1), ("b", 1, 2), ("a", 2, 1), ("b", 2, 2), ("c", 3, 1)]
     found = {r.doc_id: (r.cluster, round(r.similarity, 6)) for r in cluster_documents(spark.createDataFrame(rows, SCHEMA), F.lit(3)).collect()}
