@@ -135,6 +135,18 @@ def test_streaming_word_count_survives_restart(spark, scratch):
     assert got[(1, "version")] == 1
 
 
+def test_replayed_batch_counts_nothing_twice(spark, scratch):
+    table = f"{scratch}/counts"
+    add = word_count.add_counts(table, 2)
+    # The last batch is delivered twice, as after a stop, and repeats a line of the first one.
+    for number, rows in ((0, LINES[:4]), (1, LINES[1:]), (1, LINES[1:])):
+        add(spark.createDataFrame(rows, LINES_SCHEMA), number)
+    got = {(r.file_id, r.term): r.term_count for r in word_count.read_counts(spark, table).collect()}
+    distinct = spark.createDataFrame(LINES, LINES_SCHEMA).dropDuplicates(["file_id", "line_no"])
+    terms = doc_terms(distinct, "file_id").groupBy("doc_id", "term").count()
+    assert got == {(r.doc_id, r.term): r["count"] for r in terms.collect()}
+
+
 def test_streaming_index_maintenance_equals_rebuild(spark, scratch):
     src = f"{scratch}/in"
     os.makedirs(src)
