@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from termweave.operators.index import doc_terms, word_counts
-from termweave.sources.folder import TextCorpus
+from termweave.sources.folder import LISTING_TASKS, TextCorpus
 from termweave.sources.storage import fresh_path, path_exists, write_new
 
 
@@ -44,3 +44,22 @@ def test_fresh_paths_and_write_new(spark):
     assert spark.read.parquet(path).count() == 3
     siblings = os.listdir(os.path.dirname(path.removeprefix("file:")))
     assert not any(s.startswith(os.path.basename(path) + ".staging") for s in siblings)
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    context, before = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, "1000")
+    most = 4 * context.defaultParallelism
+    for i in range(most + 40):
+        _write(f"{scratch}/c/v{i}/{i} +ä.txt", b"word\n" if i else b"")
+    context.setJobGroup("listing", "")
+    try:
+        corpus = TextCorpus(spark, f"{scratch}/c")
+        assert spark.conf.get(LISTING_TASKS) == "1000"
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(LISTING_TASKS, before)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(stage).numTasks for stage in stages) <= most
+    assert {r.doc_id for r in corpus.documents.collect()} == {f"{i} +ä.txt" for i in range(most + 40)}
