@@ -63,3 +63,17 @@ def test_many_folders_are_listed_by_few_tasks(spark, scratch):
     stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
     assert stages and max(status.getStageInfo(stage).numTasks for stage in stages) <= most
     assert {r.doc_id for r in corpus.documents.collect()} == {f"{i} +ä.txt" for i in range(most + 40)}
+
+
+def test_small_files_are_read_together(spark, scratch):
+    size, most = "spark.sql.files.maxPartitionBytes", 4 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(size)
+    for i in range(3 * most):
+        _write(f"{scratch}/c/{i}.txt", b"a b\nc\n")
+    spark.conf.set(size, "8m")
+    try:
+        lines = TextCorpus(spark, f"{scratch}/c").lines
+        assert lines.rdd.getNumPartitions() <= most
+        assert lines.select("file", "line").distinct().count() == lines.count() == 6 * most
+    finally:
+        spark.conf.set(size, before)
